@@ -182,9 +182,13 @@ def validate_chart_feeds(feeds: DataFrame) -> DataFrame:
     )
 
 
-def _valid_documents(feeds: DataFrame) -> DataFrame:
-    """Distinct documents of runs in which every document is valid."""
-    docs = feed_documents(feeds).drop("source_url", "landed_at")
+def valid_documents(docs: DataFrame) -> DataFrame:
+    """Distinct documents of runs in which every document is valid.
+
+    ``docs`` is the output of :func:`feed_documents` (or a stored copy of
+    it).  Both windows are partitioned by ``run_id`` first, so they share
+    one shuffle.
+    """
     run = Window.partitionBy("run_id")
     copy = Window.partitionBy("run_id", "doc_id").orderBy("feed_order")
     return (
@@ -210,7 +214,14 @@ def feed_entries(feeds: DataFrame, keep_empty_documents: bool = False) -> DataFr
     ``keep_empty_documents`` a document with an empty array gives one row
     whose ``position`` and entry fields are NULL.
     """
-    docs = _valid_documents(feeds)
+    return entries_of_valid_runs(feed_documents(feeds), keep_empty_documents)
+
+
+def entries_of_valid_runs(docs: DataFrame, keep_empty_documents: bool = False) -> DataFrame:
+    """:func:`feed_entries` over already parsed documents."""
+    docs = valid_documents(docs.select(
+        "doc_id", "run_id", "feed_order", "chart_market", "extracted_at", "entries", "reason"
+    ))
     explode = F.posexplode_outer if keep_empty_documents else F.posexplode
     rows = docs.select(
         "doc_id", "run_id", "feed_order", "chart_market", "extracted_at",

@@ -30,6 +30,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.functions import parse_timestamp
@@ -58,7 +59,8 @@ class FeedIngest:
         docs.write.mode("overwrite").partitionBy("extract_date").parquet(
             f"{self.documents}/batch_id={batch_id}"
         )
-        stored = spark.read.parquet(f"{self.documents}/batch_id={batch_id}")
+        # Read back with the known schema: an empty batch writes no files.
+        stored = spark.read.schema(docs.schema).parquet(f"{self.documents}/batch_id={batch_id}")
         # The batch spans a few extraction dates; the documents of its runs
         # were fetched within minutes of each other, so a day either side
         # covers every document of every touched run.
@@ -68,7 +70,8 @@ class FeedIngest:
         window = sorted({d + timedelta(days=k) for d in dates for k in (-1, 0, 1)})
         touched = stored.select("run_id").distinct()
         run_docs = (
-            spark.read.parquet(self.documents)
+            spark.read.schema(T.StructType([*docs.schema.fields, T.StructField("batch_id", T.LongType())]))
+            .parquet(self.documents)
             .where((F.col("batch_id") <= batch_id) & F.col("extract_date").isin(window))
             .join(touched, "run_id", "left_semi")
         )

@@ -174,12 +174,11 @@ def read_chart_feeds(feeds: DataFrame) -> DataFrame:
 
 def validate_chart_feeds(feeds: DataFrame) -> DataFrame:
     """Documents that abort their run, each with the first failing reason."""
-    docs = feed_documents(feeds)
-    return (
-        docs.where(F.col("reason").isNotNull())
-        .select("doc_id", "run_id", "reason")
-        .dropDuplicates(["doc_id"])
-    )
+    # Copies are removed first: a filter on ``reason`` placed directly on
+    # the parse would be pushed below it and inline the whole JSON parse a
+    # second time; above the per-document aggregate it stays put.
+    docs = feed_documents(feeds).select("doc_id", "run_id", "reason").dropDuplicates(["doc_id"])
+    return docs.where(F.col("reason").isNotNull())
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:

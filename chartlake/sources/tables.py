@@ -47,3 +47,8 @@ def load_rows(df: DataFrame, columns: list[str], loaded_at: datetime | None = No
     unless given), ready to be written as a raw table."""
     when = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
     return df.select(*columns, F.lit(when).cast("timestamp_ntz").alias("loaded_at"))
+
+
+def materialize_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Rebuild model ``name`` in full as a table under ``root`` (see :func:`replace_table`)."""
+    return replace_table(df, root, name)

@@ -198,12 +198,30 @@ def kpis_all_filters(fact: DataFrame) -> DataFrame:
     """Headline measures for every filter selection that selects rows.
 
     Each of market, genre and category is either All (NULL in the output)
-    or one non-NULL value.  A ``cube`` computes all eight combinations of
-    the three filters in one aggregation; grouping sets in which a real
-    NULL value would pose as All are dropped.
+    or one non-NULL value.  Fact snapshots repeat the same chart rows week
+    after week, so rows are first collapsed per (market, genre, category,
+    track name, artist) into additive parts; a ``cube`` over those parts
+    then computes all eight filter combinations in one aggregation.  The
+    distinct counts stay exact because track names and artists are kept in
+    the collapsed rows.  Grouping sets in which a real NULL value would pose
+    as All are dropped.
     """
     dims = ["chart_market", "track_genre", "release_category"]
-    out = fact.cube(*dims).agg(*kpi_measures(), *[F.grouping(d).alias(f"_g_{d}") for d in dims])
+    parts = fact.groupBy(*dims, "track_name", "artist_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("days_since_release").cast("long")).alias("age_sum"),
+        F.count("days_since_release").alias("age_n"),
+        F.count_if(F.col("release_category") == "new_release").alias("new_n"),
+    )
+    out = parts.cube(*dims).agg(
+        F.sum("n").alias("rows_shown"),
+        _distinct_with_null("track_name").alias("total_tracks"),
+        _distinct_with_null("artist_name").alias("unique_artists"),
+        F.count_distinct("track_genre").alias("genres"),
+        F.bround(F.try_divide(F.sum("age_sum").cast("double"), F.sum("age_n")), 0).alias("avg_days_since_release"),
+        F.sum("new_n").alias("new_releases"),
+        *[F.grouping(d).alias(f"_g_{d}") for d in dims],
+    )
     for d in dims:
         out = out.where((F.col(f"_g_{d}") == 1) | F.col(d).isNotNull())
     return out.drop(*[f"_g_{d}" for d in dims])

@@ -75,14 +75,20 @@ class FeedIngest:
             .where((F.col("batch_id") <= batch_id) & F.col("extract_date").isin(window))
             .join(touched, "run_id", "left_semi")
         )
-        entries = entries_of_valid_runs(run_docs)
-        loaded_at = F.current_timestamp().cast("timestamp_ntz")
-        raw_tracks_from_entries(entries, loaded_at).write.mode("overwrite").parquet(
-            f"{self.raw_tracks}/batch_id={batch_id}"
-        )
-        raw_artists_from_entries(entries, loaded_at).write.mode("overwrite").parquet(
-            f"{self.raw_artists}/batch_id={batch_id}"
-        )
+        # Both raw tables come from the same rebuilt entries; keep them for
+        # the two writes of this batch only.  A lost cached block is simply
+        # recomputed from the stored documents.
+        entries = entries_of_valid_runs(run_docs).persist()
+        try:
+            loaded_at = F.current_timestamp().cast("timestamp_ntz")
+            raw_tracks_from_entries(entries, loaded_at).write.mode("overwrite").parquet(
+                f"{self.raw_tracks}/batch_id={batch_id}"
+            )
+            raw_artists_from_entries(entries, loaded_at).write.mode("overwrite").parquet(
+                f"{self.raw_artists}/batch_id={batch_id}"
+            )
+        finally:
+            entries.unpersist()
         versions = run_docs.groupBy("run_id").agg(
             (~F.max(F.col("reason").isNotNull())).alias("valid")
         )

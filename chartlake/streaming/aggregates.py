@@ -5,9 +5,9 @@ the state store under the job's checkpoint.  No watermark is set, so a
 load that arrives weeks late still updates its group; the state holds one
 entry per group (market and day, artist and market, or market and
 distinct value), never one per input row.  Every micro-batch upserts the
-changed groups into the state store and writes the complete result table
-in overwrite mode, so a restart from the checkpoint rewrites the same
-table.
+changed groups into the keyed state and publishes the complete result as
+a new committed version of the output table, so a restart from the
+checkpoint publishes the same result again.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.functions import parse_timestamp, trim_spaces
+from chartlake.sources.tables import commit, new_version, version_path
 
 def _micros(ts: Column) -> Column:
     """Microseconds since the epoch of a zone-less timestamp."""
@@ -110,12 +111,16 @@ def start_complete_snapshot(
     **trigger,
 ) -> StreamingQuery:
     """Run a streaming aggregation in complete mode and, after each
-    micro-batch, overwrite ``output`` with the full result (optionally
-    post-processed by ``finish``, a batch DataFrame function)."""
+    micro-batch, publish the full result (optionally post-processed by
+    ``finish``, a batch DataFrame function) as a new committed version of
+    the table in ``output``; :func:`chartlake.sources.tables.read_table`
+    returns the newest one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(output)
+        version = new_version(f"{batch_id:012d}-")
+        result.write.mode("errorifexists").parquet(version_path(output, version))
+        commit(batch.sparkSession, output, version, batch_id)
 
     writer = (
         aggregate.writeStream.outputMode("complete")

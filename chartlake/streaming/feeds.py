@@ -5,23 +5,26 @@ so a run's rows are only known once all of its documents are in, and a
 late invalid document must withdraw a run that already looked valid.  The
 job therefore keeps rows per run, not per micro-batch:
 
-1. Each micro-batch parses its documents once and stores the parsed,
-   narrow form under ``documents/batch_id=<b>/extract_date=<d>``.
+1. Each micro-batch parses its documents once and appends the parsed,
+   narrow form under ``documents/extract_date=<d>/version=<v>``, where the
+   version ``v`` names this attempt at batch ``b``.
 2. For every run the batch touches, all stored documents of that run are
    read back (partition pruning on the extraction dates of the batch, give
    or take a day) and the run is rebuilt with the batch rules: a run with
    an invalid document yields nothing, copies are dropped, and the first
    entry per track id (and per artist and market) wins.
-3. The rebuilt rows are written under ``raw_tracks/batch_id=<b>`` and
-   ``raw_artists/batch_id=<b>``, and ``run_versions/batch_id=<b>`` records
-   which runs this batch rebuilt.  The current rows of a run are those of
-   the latest batch that rebuilt it (:func:`ingested_rows`).
-
-Every write of batch ``b`` goes to folders named by ``b`` in overwrite
-mode, and step 2 only reads batches up to ``b``.  Replaying a batch after a
-crash (Structured Streaming replays the last uncommitted batch from its
-checkpoint) therefore rewrites the same folders with the same rows: no row
-is lost and none appears twice.
+3. The rebuilt rows are appended under ``raw_tracks/version=<v>`` and
+   ``raw_artists/version=<v>``, and ``run_versions/version=<v>`` records
+   which runs this attempt rebuilt.  Last, a commit marker for ``v`` is
+   written.  The current rows of a run are those of the newest committed
+   version that rebuilt it (:meth:`FeedIngest.rows`).
+
+Nothing is overwritten or deleted.  An attempt that dies before its commit
+marker leaves files that no reader looks at; Structured Streaming then
+replays the batch from its checkpoint under a new version, which rebuilds
+the same runs from the same documents.  Step 2 reads only committed
+versions of earlier batches plus the attempt's own documents, so no row is
+lost and none appears twice.
 """
 
 from __future__ import annotations
@@ -30,12 +33,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.functions import parse_timestamp
 from chartlake.operators.ingest import raw_artists_from_entries, raw_tracks_from_entries
 from chartlake.sources.feeds import entries_of_valid_runs, feed_documents
+from chartlake.sources.tables import commit, committed_versions, new_version
 
 _DOC_COLUMNS = ("doc_id", "run_id", "feed_order", "chart_market", "extracted_at", "entries", "reason")
 
@@ -53,27 +56,35 @@ class FeedIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of landed documents (see module docs)."""
         spark = batch.sparkSession
+        version = new_version(f"{batch_id:012d}-")
         docs = feed_documents(batch).select(
-            *_DOC_COLUMNS, parse_timestamp("extracted_at").cast("date").alias("extract_date")
-        )
-        docs.write.mode("overwrite").partitionBy("extract_date").parquet(
-            f"{self.documents}/batch_id={batch_id}"
+            *_DOC_COLUMNS,
+            parse_timestamp("extracted_at").cast("date").alias("extract_date"),
+            F.lit(version).alias("version"),
         )
-        # Read back with the known schema: an empty batch writes no files.
-        stored = spark.read.schema(docs.schema).parquet(f"{self.documents}/batch_id={batch_id}")
+        docs.write.mode("append").partitionBy("extract_date", "version").parquet(self.documents)
+        stored = spark.read.schema(docs.schema).parquet(self.documents).where(F.col("version") == version)
         # The batch spans a few extraction dates; the documents of its runs
         # were fetched within minutes of each other, so a day either side
         # covers every document of every touched run.
         dates = [r[0] for r in stored.select("extract_date").distinct().collect()]
         if not dates:
+            commit(spark, self.root, version, batch_id)
             return
         window = sorted({d + timedelta(days=k) for d in dates for k in (-1, 0, 1)})
+        readable = (
+            committed_versions(spark, self.root)
+            .where(F.col("batch_id") < batch_id)
+            .select("version")
+            .unionByName(spark.createDataFrame([(version,)], "version string"))
+        )
         touched = stored.select("run_id").distinct()
         run_docs = (
-            spark.read.schema(T.StructType([*docs.schema.fields, T.StructField("batch_id", T.LongType())]))
-            .parquet(self.documents)
-            .where((F.col("batch_id") <= batch_id) & F.col("extract_date").isin(window))
+            spark.read.schema(docs.schema).parquet(self.documents)
+            .where(F.col("extract_date").isin(window))
+            .join(readable, "version", "left_semi")
             .join(touched, "run_id", "left_semi")
+            .drop("version")
         )
         # Both raw tables come from the same rebuilt entries; keep them for
         # the two writes of this batch only.  A lost cached block is simply
@@ -81,18 +92,18 @@ class FeedIngest:
         entries = entries_of_valid_runs(run_docs).persist()
         try:
             loaded_at = F.current_timestamp().cast("timestamp_ntz")
-            raw_tracks_from_entries(entries, loaded_at).write.mode("overwrite").parquet(
-                f"{self.raw_tracks}/batch_id={batch_id}"
-            )
-            raw_artists_from_entries(entries, loaded_at).write.mode("overwrite").parquet(
-                f"{self.raw_artists}/batch_id={batch_id}"
-            )
+            for rows, path in (
+                (raw_tracks_from_entries(entries, loaded_at), self.raw_tracks),
+                (raw_artists_from_entries(entries, loaded_at), self.raw_artists),
+            ):
+                rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
         finally:
             entries.unpersist()
-        versions = run_docs.groupBy("run_id").agg(
-            (~F.max(F.col("reason").isNotNull())).alias("valid")
+        versions = run_docs.groupBy("run_id").agg((~F.max(F.col("reason").isNotNull())).alias("valid"))
+        versions.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
+            self.run_versions
         )
-        versions.write.mode("overwrite").parquet(f"{self.run_versions}/batch_id={batch_id}")
+        commit(spark, self.root, version, batch_id)
 
     def start(self, documents: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         """Start the job on a streaming DataFrame of landed documents."""
@@ -104,16 +115,14 @@ class FeedIngest:
         return writer.start()
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
-        """Current rows of ``raw_tracks`` or ``raw_artists``."""
-        return ingested_rows(spark, getattr(self, table), self.run_versions)
-
-
-def ingested_rows(spark: SparkSession, rows_path: str, versions_path: str) -> DataFrame:
-    """Rows of each run from the latest batch that rebuilt the run."""
-    latest = (
-        spark.read.parquet(versions_path)
-        .groupBy("run_id")
-        .agg(F.max("batch_id").alias("batch_id"))
-    )
-    rows = spark.read.parquet(rows_path)
-    return rows.join(latest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+        """Current rows of ``raw_tracks`` or ``raw_artists``: for each run,
+        the rows of the newest committed batch that rebuilt it."""
+        committed = committed_versions(spark, self.root).select("version")
+        latest = (
+            spark.read.parquet(self.run_versions)
+            .join(committed, "version", "left_semi")
+            .groupBy("run_id")
+            .agg(F.max("version").alias("version"))
+        )
+        rows = spark.read.parquet(getattr(self, table))
+        return rows.join(latest, ["run_id", "version"], "left_semi").drop("version")

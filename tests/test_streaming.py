@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import models
 from chartlake.schemas import CHART_FEEDS, RAW_ARTISTS, RAW_TRACKS
+from chartlake.sources.tables import read_table
 from chartlake.streaming import aggregates
 from chartlake.streaming.feeds import FeedIngest
 from tests.builders import EXTRACTED, LOADED, doc, entry, fact_rows, raw_track
@@ -53,7 +54,7 @@ def test_latest_artist_genre_ignores_older_late_loads(spark, scratch):
     _land(spark, [("Ada", "Rock", "us", EXTRACTED, newer), (" Bo", None, "us", EXTRACTED, LOADED)], RAW_ARTISTS, landing)
     _land(spark, [("Ada ", "Jazz", "us", EXTRACTED, LOADED), ("Bo", "Soul", "us", EXTRACTED, LOADED)], RAW_ARTISTS, landing)
     _run(aggregates.start_complete_snapshot(aggregates.latest_artist_genre(stream()), out, f"{scratch}/ckpt", availableNow=True))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in read_table(spark, scratch, "out").collect())
     want = sorted(tuple(r) for r in models.stg_artists(spark.read.parquet(landing)).collect())
     assert got == want
     assert {(r[0], r[1]) for r in got} == {("Ada", "Rock"), ("Bo", "Soul")}
@@ -66,7 +67,7 @@ def test_market_counts_include_late_loads(spark, scratch):
     _run(aggregates.start_complete_snapshot(aggregates.market_day_counts(stream()), out, f"{scratch}/ckpt", availableNow=True))
     _land(spark, [raw_track(track_id="3", loaded=LOADED + dt.timedelta(weeks=6))], RAW_TRACKS, landing)
     _run(aggregates.start_complete_snapshot(aggregates.market_day_counts(stream()), out, f"{scratch}/ckpt", availableNow=True))
-    got = sorted((r.chart_market or "", r.extraction_day, r.rows) for r in spark.read.parquet(out).collect())
+    got = sorted((r.chart_market or "", r.extraction_day, r.rows) for r in read_table(spark, scratch, "out").collect())
     assert got == [("", dt.date(2001, 7, 1), 1), ("us", dt.date(2001, 7, 1), 2)]
 
 
@@ -85,7 +86,7 @@ def test_market_kpis_match_batch_measures(spark, scratch):
     _run(q())
     fact_rows(spark, rows[2:]).coalesce(1).write.mode("append").parquet(landing)
     _run(q())
-    got = {r.chart_market: tuple(r)[1:] for r in spark.read.parquet(out).collect()}
+    got = {r.chart_market: tuple(r)[1:] for r in read_table(spark, scratch, "out").collect()}
     for market in ("us", "gb"):
         want = tuple(kpi_summary(fact.where(F.col("chart_market") == market)).first())
         assert got[market] == want

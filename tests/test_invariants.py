@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import audits, dashboard, models
 from chartlake.plans import catalog, jobs
+from chartlake.sources import csv as csv_source
 from chartlake.sources import feeds as feed_source
 from chartlake.sources.tables import scan_table
 from tests.conftest import data_dir
@@ -152,3 +153,16 @@ def test_feed_windows_share_one_shuffle(spark):
 
     plan = _plan(raw_tracks_from_entries(df, dt.datetime(2001, 1, 1)))
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_csv_files_round_trip(spark, scratch):
+    """Facts exported as CSV (quoted, doubled quotes, NULL and '' empty,
+    ages with a decimal point) read back to the same rows, with '' as NULL."""
+    fact = scan_table(spark, data_dir("odd"), "track_facts")
+    export = fact.withColumn("days_since_release", F.col("days_since_release").cast("double"))
+    path = f"{scratch}/export"
+    (export.write.option("header", "true").option("quote", '"').option("escape", '"')
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+    back = csv_source.read_mart_csv_files(spark, path)
+    blank_to_null = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in fact.dtypes]
+    assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(fact.select(*blank_to_null)), key=repr)

@@ -166,3 +166,25 @@ def test_csv_files_round_trip(spark, scratch):
     back = csv_source.read_mart_csv_files(spark, path)
     blank_to_null = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in fact.dtypes]
     assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(fact.select(*blank_to_null)), key=repr)
+
+
+def _skewed_raw_artists(spark):
+    """Raw artist rows where one (made-up) artist holds a third of all rows."""
+    rows = [(f"Artist {i % 200}" if i % 3 else "Hot Artist", "Pop", "us", "2001-07-01T12:00:00",
+             dt.datetime(2001, 7, 1) + dt.timedelta(minutes=i)) for i in range(3000)]
+    return spark.createDataFrame(rows, "artist_name string, genre string, chart_market string, "
+                                       "extracted_at string, loaded_at timestamp_ntz")
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    raw = _skewed_raw_artists(spark)
+    latest = models.stg_artists(raw)
+    plan = _plan(latest)
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in plan[exchange:], plan  # partial limit below the exchange
+    got = {r.artist_name: r.loaded_at for r in latest.collect()}
+    assert got["Hot Artist"] == dt.datetime(2001, 7, 1) + dt.timedelta(minutes=2997)
+    counts = dashboard.top_artists(raw.withColumnRenamed("genre", "track_name"))
+    plan = _plan(counts)
+    assert "partial_count" in plan[plan.index("Exchange"):], plan
+    assert counts.orderBy(F.desc("tracks")).first().artist_name == "Hot Artist"

@@ -11,6 +11,7 @@ from chartlake.functions.columns import (
     price_tier,
     release_category,
     strict_date,
+    timestamp_literal,
     trim_spaces,
     week_start,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "price_tier",
     "release_category",
     "strict_date",
+    "timestamp_literal",
     "trim_spaces",
     "week_start",
 ]

@@ -43,6 +43,12 @@ def parse_timestamp(c: Column | str) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def timestamp_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime``, built from its ISO
+    text so that neither the Python nor the session time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def strict_date(c: Column | str) -> Column:
     """A date only when the text is exactly a valid ``yyyy-MM-dd`` calendar date.
 

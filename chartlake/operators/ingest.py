@@ -21,13 +21,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions import timestamp_literal
 from chartlake.operators.dedup import first_per_key
 
 _FEED_ORDER = ("feed_order", "position", "doc_id")
 
 
 def _load_time(loaded_at: datetime | Column) -> Column:
-    return loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at).cast("timestamp_ntz")
+    return loaded_at if isinstance(loaded_at, Column) else timestamp_literal(loaded_at)
 
 
 def raw_tracks_from_entries(entries: DataFrame, loaded_at: datetime | Column) -> DataFrame:

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.functions import timestamp_literal
+
 _COMMIT_SCHEMA = "batch_id long, version string"
 
 
@@ -106,4 +108,4 @@ def load_rows(df: DataFrame, columns: list[str], loaded_at: datetime | None = No
     """The named columns plus ``loaded_at`` (the job's start time in UTC
     unless given), ready to be written as a raw table."""
     when = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    return df.select(*columns, F.lit(when).cast("timestamp_ntz").alias("loaded_at"))
+    return df.select(*columns, timestamp_literal(when).alias("loaded_at"))

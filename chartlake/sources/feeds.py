@@ -25,6 +25,8 @@ partition can grow with a hot artist or track.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,6 +126,19 @@ def _entry_from_variant(v: Column) -> Column:
     )
 
 
+def union_market_feeds(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack per-market document frames in list order (``us`` first, then
+    ``gb``, then the rest): ``feed_order`` becomes the frame's position in
+    the list, which is the order the first-seen rules follow."""
+    stacked = None
+    for order, frame in enumerate(frames):
+        frame = frame.withColumn("feed_order", F.lit(order))
+        stacked = frame if stacked is None else stacked.unionByName(frame)
+    if stacked is None:
+        raise ValueError("no feed frames given")
+    return stacked
+
+
 def feed_documents(feeds: DataFrame) -> DataFrame:
     """One row per landed document row with its parsed entries and verdict.
 

@@ -233,3 +233,11 @@ def test_refresh_replaces_tables_and_is_idempotent(spark, scratch):
     first = sorted(tuple(r) for r in jobs.weekly_refresh(feed_b, scratch, LOADED).collect())
     second = sorted(tuple(r) for r in jobs.weekly_refresh(feed_b, scratch, LOADED).collect())
     assert first == second and len(first) == 17
+
+
+def test_union_market_feeds_orders_markets_by_list_position(spark):
+    us = feeds_df(spark, [doc(1, 10, 7, "us", [entry("101", "A", "X")])]).drop("feed_order")
+    gb = feeds_df(spark, [doc(2, 10, 7, "gb", [entry("101", "A", "X"), entry("102", "B", "X")])]).drop("feed_order")
+    stacked = feed_source.union_market_feeds([us, gb])
+    rows = ingest.raw_tracks_from_entries(feed_source.feed_entries(stacked), LOADED).collect()
+    assert sorted((r.track_id, r.chart_market) for r in rows) == [("101", "us"), ("102", "gb")]

@@ -198,3 +198,16 @@ def approx_release_age_quantiles(fact: DataFrame, accuracy: int = 10000) -> Data
             *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(("p25", "p50", "p75", "p90"))],
         )
     )
+
+
+def price_by_market(fact: DataFrame) -> DataFrame:
+    """Per market and price tier (NULLs their own groups): rows, rows with a
+    price, and the mean, minimum and maximum price; a watch on currency and
+    tier drift across markets."""
+    return fact.groupBy("chart_market", "price_tier").agg(
+        F.count(F.lit(1)).alias("track_rows"),
+        F.count("price").alias("priced_rows"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )

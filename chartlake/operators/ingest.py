@@ -67,3 +67,25 @@ def run_market_dedup_stats(entries_with_empty_docs: DataFrame) -> DataFrame:
         )
         .withColumn("repeats", F.col("entries") - F.col("kept"))
     )
+
+
+def market_repeat_sources(entries: DataFrame) -> DataFrame:
+    """Per market, the entries that repeat a track already charted earlier
+    in the same run, counted by the market where the track first charted.
+
+    This is what the first-seen track rule removes from each market.  The
+    first market of each (run, track) comes from a window on the run-keyed
+    partitioning, so no pairs of entries are formed.  NULL ids form one
+    group, as in the rule.
+    """
+    w = Window.partitionBy("run_id", "track_id").orderBy(*_FEED_ORDER)
+    ranked = entries.select(
+        "chart_market",
+        F.first("chart_market").over(w).alias("first_market"),
+        F.row_number().over(w).alias("_rank"),
+    )
+    return (
+        ranked.where(F.col("_rank") > 1)
+        .groupBy("chart_market", "first_market")
+        .agg(F.count(F.lit(1)).alias("repeats"))
+    )

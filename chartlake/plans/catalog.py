@@ -272,3 +272,11 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     target = job_dir(spark, "weekly_refresh", root)
     return jobs.weekly_refresh(feeds, target, newest_landing(feeds))
 
+
+
+def market_repeat_sources(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.market_repeat_sources(feed_source.feed_entries(_t(spark, root, "chart_feeds")))
+
+
+def price_by_market(spark: SparkSession, root: str) -> DataFrame:
+    return audits.price_by_market(_t(spark, root, "track_facts"))

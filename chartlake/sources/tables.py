@@ -55,7 +55,7 @@ def version_path(table_dir: str, version: str) -> str:
 
 def commit(spark: SparkSession, table_dir: str, version: str, batch_id: int = -1) -> None:
     """Mark ``version`` of the table in ``table_dir`` as complete."""
-    marker = spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+    marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
     marker.write.mode("errorifexists").json(f"{table_dir.rstrip('/')}/_commits/version={version}")
 
 

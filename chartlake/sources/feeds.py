@@ -16,11 +16,12 @@ Both paths produce the same normalised ``array<struct>`` of entries, so the
 rest of the plan does not care which path a document took.
 
 Runs are validated as a whole: a run with any invalid document loads
-nothing.  Run validity, removal of documents that landed twice, and
-"first entry per key in (feed_order, position)" are all window functions
-partitioned by ``run_id``; Spark plans them over a single hash shuffle on
-``run_id``.  A run is bounded (tens of markets times fifty entries), so no
-partition can grow with a hot artist or track.
+nothing.  Documents that landed more than once are collapsed by an
+aggregation with map-side partial merging; run validity and "first entry
+per key in (feed_order, position)" are then window functions partitioned
+by ``run_id`` that share one hash shuffle.  A run holds at most tens of
+markets times fifty entries, so no partition can grow with a hot artist,
+track or copied document.
 """
 
 from __future__ import annotations
@@ -200,16 +201,20 @@ def valid_documents(docs: DataFrame) -> DataFrame:
     """Distinct documents of runs in which every document is valid.
 
     ``docs`` is the output of :func:`feed_documents` (or a stored copy of
-    it).  Both windows are partitioned by ``run_id`` first, so they share
-    one shuffle.
+    it).  Copies of a document are collapsed first by an aggregation on
+    (run_id, doc_id) whose map-side partial step merges copies inside each
+    task, so even a document landed a huge number of times reaches one
+    reducer only once per task.  Run validity is then a window partitioned
+    by ``run_id``, and the first-seen windows that follow reuse that
+    partitioning.
     """
+    keep = [c for c in docs.columns if c not in ("run_id", "doc_id")]
+    distinct_docs = docs.groupBy("run_id", "doc_id").agg(*[F.first(c).alias(c) for c in keep])
     run = Window.partitionBy("run_id")
-    copy = Window.partitionBy("run_id", "doc_id").orderBy("feed_order")
     return (
-        docs.withColumn("run_invalid", F.max(F.col("reason").isNotNull()).over(run))
-        .withColumn("copy_no", F.row_number().over(copy))
-        .where(~F.col("run_invalid") & (F.col("copy_no") == 1))
-        .drop("run_invalid", "copy_no", "reason")
+        distinct_docs.withColumn("run_invalid", F.max(F.col("reason").isNotNull()).over(run))
+        .where(~F.col("run_invalid"))
+        .drop("run_invalid", "reason")
     )
 
 

@@ -146,13 +146,15 @@ def test_no_python_udfs_in_plans(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
-def test_feed_windows_share_one_shuffle(spark):
+def test_feed_windows_share_one_shuffle_after_copies_collapse(spark):
     feeds = scan_table(spark, data_dir("sf0.001"), "chart_feeds")
     df = feed_source.feed_entries(feeds)
     from chartlake.operators.ingest import raw_tracks_from_entries
 
     plan = _plan(raw_tracks_from_entries(df, dt.datetime(2001, 1, 1)))
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    # One exchange after the map-side merge of copies, one for all windows.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "partial_first" in plan[plan.rindex("Exchange hashpartitioning"):], plan
 
 
 def test_csv_files_round_trip(spark, scratch):

@@ -112,29 +112,38 @@ def _counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond).groupBy(*keys).agg(F.count("track_name").alias("tracks"))
 
 
-def top_artists(df: DataFrame, k: int = 15) -> DataFrame:
-    """The k artists with most track rows, returned smallest first, as the
-    horizontal bar chart draws them."""
-    top = _counts(df, ["artist_name"]).orderBy(F.desc("tracks"), F.asc("artist_name")).limit(k)
+def _top_artists(counts: DataFrame, k: int) -> DataFrame:
+    top = counts.orderBy(F.desc("tracks"), F.asc("artist_name")).limit(k)
     return top.orderBy(F.asc("tracks"), F.desc("artist_name"))
 
 
-def genre_breakdown(df: DataFrame, k: int = 10) -> DataFrame:
-    """The k largest genres and each one's share of those k."""
-    top = _counts(df, ["track_genre"]).orderBy(F.desc("tracks"), F.asc("track_genre")).limit(k)
+def _genre_breakdown(counts: DataFrame, k: int) -> DataFrame:
+    top = counts.orderBy(F.desc("tracks"), F.asc("track_genre")).limit(k)
+    # The window spans the k rows kept by the limit, nothing more.
     total = F.sum("tracks").over(Window.partitionBy())
     return top.withColumn("share", F.try_divide(F.col("tracks"), total).cast("double")).orderBy(
         F.desc("tracks"), F.asc("track_genre")
     )
 
 
+def _market_genre_top(counts: DataFrame, k: int) -> DataFrame:
+    return counts.orderBy(F.desc("tracks"), F.asc("chart_market"), F.asc("track_genre")).limit(k)
+
+
+def top_artists(df: DataFrame, k: int = 15) -> DataFrame:
+    """The k artists with most track rows, returned smallest first, as the
+    horizontal bar chart draws them."""
+    return _top_artists(_counts(df, ["artist_name"]), k)
+
+
+def genre_breakdown(df: DataFrame, k: int = 10) -> DataFrame:
+    """The k largest genres and each one's share of those k."""
+    return _genre_breakdown(_counts(df, ["track_genre"]), k)
+
+
 def market_genre_top(df: DataFrame, k: int = 20) -> DataFrame:
     """The k largest (market, genre) pairs overall."""
-    return (
-        _counts(df, ["chart_market", "track_genre"])
-        .orderBy(F.desc("tracks"), F.asc("chart_market"), F.asc("track_genre"))
-        .limit(k)
-    )
+    return _market_genre_top(_counts(df, ["chart_market", "track_genre"]), k)
 
 
 def release_mix(df: DataFrame) -> DataFrame:
@@ -171,6 +180,82 @@ def release_age_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+# Chart panels and the columns they group by.
+CHART_PANELS = (
+    ("top_artists", ("artist_name",)),
+    ("genre_breakdown", ("track_genre",)),
+    ("market_genre_top", ("chart_market", "track_genre")),
+    ("release_mix", ("release_category", "chart_market")),
+    ("price_tier_distribution", ("price_tier",)),
+    ("release_age_histogram", ("days_since_release",)),
+)
+_CHART_COLUMNS = (
+    "artist_name", "track_genre", "chart_market", "release_category", "price_tier", "days_since_release",
+)
+
+
+def _histogram_from_ages(ages: DataFrame, bins: int) -> DataFrame:
+    """:func:`release_age_histogram` from (days_since_release, rows) counts.
+
+    The bounds come from a window over the distinct ages.  That input is
+    bounded: ages are differences of dates with four-digit years.
+    """
+    w = Window.partitionBy()
+    lo = F.min("days_since_release").over(w)
+    hi = F.max("days_since_release").over(w)
+    width = (F.floor((hi - lo) / F.lit(bins)) + 1).cast("int")
+    binned = ages.select(
+        (lo + F.floor((F.col("days_since_release") - lo) / width).cast("int") * width).cast("int").alias("bin_start"),
+        width.alias("width"),
+        "rows",
+    )
+    return (
+        binned.groupBy("bin_start", "width")
+        .agg(F.sum("rows").alias("tracks"))
+        .select("bin_start", (F.col("bin_start") + F.col("width")).cast("int").alias("bin_end"), "tracks")
+        .orderBy("bin_start")
+    )
+
+
+def chart_panels(df: DataFrame, bins: int = 20) -> dict[str, DataFrame]:
+    """The six chart datasets from a single aggregation.
+
+    One ``groupingSets`` aggregation over ``df`` counts rows and named rows
+    for every panel's keys, with map-side partial aggregation; each panel
+    is a slice of its result.  Spark reuses the aggregation's shuffle across
+    the slices, so ``df`` is scanned once for all six charts.  Results equal
+    those of the single-panel functions.
+    """
+    null_bits = sum(F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(_CHART_COLUMNS))
+    counts = df.groupingSets([list(keys) for _, keys in CHART_PANELS], *_CHART_COLUMNS).agg(
+        F.count("track_name").alias("tracks"),
+        F.count(F.lit(1)).alias("rows"),
+        # The grouping set and the NULL-ness of its keys as aggregate values.
+        # A filter on grouping keys would be pushed below the aggregation and
+        # split it into one scan per panel; filters on aggregate values stay
+        # above it, so every panel reads the same shuffle.
+        F.max(F.grouping_id()).alias("_gid"),
+        F.max(null_bits).alias("_nulls"),
+    )
+
+    def panel(keys: tuple[str, ...]) -> DataFrame:
+        gid = sum(1 << (len(_CHART_COLUMNS) - 1 - i) for i, c in enumerate(_CHART_COLUMNS) if c not in keys)
+        needed = sum(1 << i for i, c in enumerate(_CHART_COLUMNS) if c in keys)
+        cond = (F.col("_gid") == gid) & (F.col("_nulls").bitwiseAND(needed) == 0)
+        return counts.where(cond).select(*keys, "tracks", "rows")
+
+    return {
+        "top_artists": _top_artists(panel(("artist_name",)).drop("rows"), 15),
+        "genre_breakdown": _genre_breakdown(panel(("track_genre",)).drop("rows"), 10),
+        "market_genre_top": _market_genre_top(panel(("chart_market", "track_genre")).drop("rows"), 20),
+        "release_mix": panel(("release_category", "chart_market")).drop("rows"),
+        "price_tier_distribution": panel(("price_tier",)).drop("rows"),
+        "release_age_histogram": _histogram_from_ages(
+            panel(("days_since_release",)).select("days_since_release", "rows"), bins
+        ),
+    }
+
+
 def track_list(df: DataFrame) -> DataFrame:
     """The display columns of every row, in their dashboard order."""
     return df.select(*[c for c in TRACK_LIST_COLUMNS if c in df.columns])

@@ -10,7 +10,6 @@ them and cuts the lineage that a lost executor would otherwise replay.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,7 +24,6 @@ from chartlake.schemas import RAW_ARTISTS, RAW_TRACKS
 from chartlake.sources.feeds import feed_entries
 from chartlake.sources.tables import materialize_view, replace_table
 
-log = logging.getLogger(__name__)
 
 MODEL_ORDER = ("stg_tracks", "stg_artists", "fct_track_performance", "dim_artists")
 
@@ -126,20 +124,16 @@ def dashboard_datasets(
     into one DataFrame of (dataset, row) with each row as JSON text.
 
     Facets come from the unfiltered fact; headline measures and charts from
-    the filtered fact; the track list applies the search on top; the artist
-    panel is the market-filtered dimension.
+    the filtered fact (the six charts from one shared aggregation); the
+    track list applies the search on top; the artist panel is the
+    market-filtered dimension.
     """
     fact = dash.resolve_columns(fact)
     selected = dash.filter_tracks(fact, market, genre, release)
     parts = {
         "facet_values": dash.facet_values(fact),
         "kpi_summary": dash.kpi_summary(selected),
-        "top_artists": dash.top_artists(selected),
-        "genre_breakdown": dash.genre_breakdown(selected),
-        "market_genre_top": dash.market_genre_top(selected),
-        "release_mix": dash.release_mix(selected),
-        "price_tier_distribution": dash.price_tier_distribution(selected),
-        "release_age_histogram": dash.release_age_histogram(selected),
+        **dash.chart_panels(selected),
         "track_list": dash.search_tracks(selected, pattern),
         "artists": dash.filter_artists(dim, market),
     }

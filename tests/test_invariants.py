@@ -128,6 +128,20 @@ def test_weekly_refresh_equals_checks_on_loaded_tables(spark, scratch):
     assert report == direct
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_chart_panels_equal_single_panel_queries(spark, folder):
+    fact = scan_table(spark, data_dir(folder), "track_facts")
+    for selected in (fact, dashboard.filter_tracks(fact, market="us")):
+        panels = dashboard.chart_panels(selected)
+        for name, _ in dashboard.CHART_PANELS:
+            single = getattr(dashboard, name)(selected)
+            ordered = name in ("top_artists", "genre_breakdown", "market_genre_top", "release_age_histogram")
+            got, want = spark_rows(panels[name]), spark_rows(single)
+            if not ordered:
+                got, want = sorted(got, key=repr), sorted(want, key=repr)
+            assert got == want, name
+
+
 def test_dashboard_datasets_stack_every_panel(spark):
     root = data_dir("sf0.01")
     out = catalog.dashboard_datasets(spark, root, market="us", pattern="live")

@@ -4,10 +4,12 @@ Each job is a Structured Streaming aggregation whose keyed state lives in
 the state store under the job's checkpoint.  No watermark is set, so a
 load that arrives weeks late still updates its group; the state holds one
 entry per group (market and day, artist and market, or market and
-distinct value), never one per input row.  Every micro-batch upserts the
-changed groups into the keyed state and publishes the complete result as
-a new committed version of the output table, so a restart from the
-checkpoint publishes the same result again.
+distinct value), never one per input row.  Each micro-batch either
+upserts its changed groups into a keyed output table
+(:func:`start_keyed_upsert`) or publishes the complete result
+(:func:`start_complete_snapshot`), in both cases as a new committed version
+of the output table, so a restart from the checkpoint publishes the same
+rows again.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.functions import parse_timestamp, trim_spaces
-from chartlake.sources.tables import commit, new_version, version_path
+from chartlake.sources.tables import commit, current_version, new_version, version_path
 
 def _micros(ts: Column) -> Column:
     """Microseconds since the epoch of a zone-less timestamp."""
@@ -130,3 +132,44 @@ def start_complete_snapshot(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def start_keyed_upsert(
+    aggregate: DataFrame,
+    keys: list[str],
+    output: str,
+    checkpoint: str,
+    **trigger,
+) -> StreamingQuery:
+    """Run a streaming aggregation in update mode and upsert each
+    micro-batch's changed groups into the keyed table in ``output``.
+
+    The new version of the table is the previous version without the
+    changed keys (matched NULL-safely, so a NULL market is a key like any
+    other) plus the changed rows.  Replaying a batch re-applies the same
+    upsert, which leaves the same rows.
+    """
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        previous = current_version(spark, output)
+        merged = changed
+        if previous is not None:
+            old = spark.read.parquet(version_path(output, previous))
+            match = None
+            for k in keys:
+                cond = old[k].eqNullSafe(changed[k])
+                match = cond if match is None else match & cond
+            merged = old.join(changed, match, "left_anti").unionByName(changed)
+        version = new_version(f"{batch_id:012d}-")
+        merged.write.mode("errorifexists").parquet(version_path(output, version))
+        commit(spark, output, version, batch_id)
+
+    writer = (
+        aggregate.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -53,11 +53,14 @@ def test_latest_artist_genre_ignores_older_late_loads(spark, scratch):
     newer = LOADED + dt.timedelta(days=7)
     _land(spark, [("Ada", "Rock", "us", EXTRACTED, newer), (" Bo", None, "us", EXTRACTED, LOADED)], RAW_ARTISTS, landing)
     _land(spark, [("Ada ", "Jazz", "us", EXTRACTED, LOADED), ("Bo", "Soul", "us", EXTRACTED, LOADED)], RAW_ARTISTS, landing)
-    _run(aggregates.start_complete_snapshot(aggregates.latest_artist_genre(stream()), out, f"{scratch}/ckpt", availableNow=True))
-    got = sorted(tuple(r) for r in read_table(spark, scratch, "out").collect())
-    want = sorted(tuple(r) for r in models.stg_artists(spark.read.parquet(landing)).collect())
+    keys = ["artist_name", "chart_market"]
+    _run(aggregates.start_keyed_upsert(aggregates.latest_artist_genre(stream()), keys, out, f"{scratch}/ckpt", availableNow=True))
+    _land(spark, [("Bo", "Funk", None, EXTRACTED, newer), ("Bo", "Soul", None, EXTRACTED, LOADED)], RAW_ARTISTS, landing)
+    _run(aggregates.start_keyed_upsert(aggregates.latest_artist_genre(stream()), keys, out, f"{scratch}/ckpt", availableNow=True))
+    got = sorted((tuple(r) for r in read_table(spark, scratch, "out").collect()), key=repr)
+    want = sorted((tuple(r) for r in models.stg_artists(spark.read.parquet(landing)).collect()), key=repr)
     assert got == want
-    assert {(r[0], r[1]) for r in got} == {("Ada", "Rock"), ("Bo", "Soul")}
+    assert {(r[0], r[1], r[2]) for r in got} == {("Ada", "Rock", "us"), ("Bo", "Soul", "us"), ("Bo", "Funk", None)}
 
 
 def test_market_counts_include_late_loads(spark, scratch):

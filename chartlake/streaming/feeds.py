@@ -57,21 +57,27 @@ class FeedIngest:
         """Handle one micro-batch of landed documents (see module docs)."""
         spark = batch.sparkSession
         version = new_version(f"{batch_id:012d}-")
+        if batch.isEmpty():
+            commit(spark, self.root, version, batch_id)
+            return
         docs = feed_documents(batch).select(
             *_DOC_COLUMNS,
             parse_timestamp("extracted_at").cast("date").alias("extract_date"),
             F.lit(version).alias("version"),
         )
         docs.write.mode("append").partitionBy("extract_date", "version").parquet(self.documents)
-        stored = spark.read.schema(docs.schema).parquet(self.documents).where(F.col("version") == version)
+        # Read back only this attempt's folders (one per extraction date).
+        stored = (
+            spark.read.schema(docs.schema).option("basePath", self.documents)
+            .parquet(f"{self.documents}/extract_date=*/version={version}")
+        )
         # The batch spans a few extraction dates; the documents of its runs
         # were fetched within minutes of each other, so a day either side
         # covers every document of every touched run.
         dates = [r[0] for r in stored.select("extract_date").distinct().collect()]
-        if not dates:
-            commit(spark, self.root, version, batch_id)
-            return
         window = sorted({d + timedelta(days=k) for d in dates for k in (-1, 0, 1)})
+        # Only the folders of these dates are listed, never the whole history.
+        date_glob = ",".join(d.isoformat() for d in window)
         readable = (
             committed_versions(spark, self.root)
             .where(F.col("batch_id") < batch_id)
@@ -80,8 +86,8 @@ class FeedIngest:
         )
         touched = stored.select("run_id").distinct()
         run_docs = (
-            spark.read.schema(docs.schema).parquet(self.documents)
-            .where(F.col("extract_date").isin(window))
+            spark.read.schema(docs.schema).option("basePath", self.documents)
+            .parquet(f"{self.documents}/extract_date={{{date_glob}}}")
             .join(readable, "version", "left_semi")
             .join(touched, "run_id", "left_semi")
             .drop("version")

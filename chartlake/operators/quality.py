@@ -106,4 +106,4 @@ def quality_report(
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report.withColumn("passed", F.col("failures") == 0)
+    return report.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)

@@ -24,6 +24,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake import schemas
 from chartlake.operators import audits, dashboard, ingest, models, quality
 from chartlake.plans import jobs
 from chartlake.session import job_dir
@@ -37,8 +38,20 @@ DEFAULT_GENRE = "Pop"
 DEFAULT_SEARCH = r"über|\(live\)"
 
 
+# Input tables are read with their declared schemas: extra columns in the
+# files are ignored and a type change fails at the scan, not deep in a job.
+INPUT_SCHEMAS = {
+    "chart_feeds": schemas.CHART_FEEDS,
+    "raw_tracks": schemas.RAW_TRACKS,
+    "raw_artists": schemas.RAW_ARTISTS,
+    "track_facts": schemas.TRACK_FACTS,
+    "artist_facts": schemas.ARTIST_FACTS,
+    "mart_csv_lines": schemas.MART_CSV_LINES,
+}
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return scan_table(spark, root, name)
+    return scan_table(spark, root, name, INPUT_SCHEMAS[name])
 
 
 def newest_landing(feeds: DataFrame) -> datetime:

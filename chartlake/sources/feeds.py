@@ -218,12 +218,6 @@ def valid_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-ENTRY_COLUMNS = (
-    "doc_id", "run_id", "feed_order", "position", "chart_market", "extracted_at",
-    "track_id", "track_name", "artist_name", "album_name", "genre", "release_date", "price",
-)
-
-
 def feed_entries(feeds: DataFrame, keep_empty_documents: bool = False) -> DataFrame:
     """Every entry of every valid run, one row each, before deduplication.
 

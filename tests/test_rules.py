@@ -241,3 +241,25 @@ def test_union_market_feeds_orders_markets_by_list_position(spark):
     stacked = feed_source.union_market_feeds([us, gb])
     rows = ingest.raw_tracks_from_entries(feed_source.feed_entries(stacked), LOADED).collect()
     assert sorted((r.track_id, r.chart_market) for r in rows) == [("101", "us"), ("102", "gb")]
+
+
+def test_model_schemas(spark):
+    from chartlake.schemas import ARTIST_FACTS, STG_ARTISTS, STG_TRACKS
+
+    def types(schema):
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    tracks = models.stg_tracks(raw_tracks_df(spark, [raw_track()]))
+    artists = models.stg_artists(spark.createDataFrame([("Ada", "Pop", "us", EXTRACTED, LOADED)], RAW_ARTISTS))
+    fact = models.fct_track_performance(tracks, artists)
+    assert tracks.dtypes == types(STG_TRACKS)
+    assert artists.dtypes == types(STG_ARTISTS)
+    assert fact.dtypes == types(TRACK_FACTS)
+    assert models.dim_artists(fact).dtypes == types(ARTIST_FACTS)
+
+
+def test_reasons_are_the_declared_ones(spark):
+    bad = entry("1", "A", "X", price="x")
+    docs = [doc(1, 10, 0, "us", [bad]), doc(2, 11, 0, "us", [], raw="{")]
+    reasons = {r.reason for r in feed_source.validate_chart_feeds(feeds_df(spark, docs)).collect()}
+    assert reasons <= set(feed_source.REASONS) and reasons == {"bad_price", "unparseable"}

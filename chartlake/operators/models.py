@@ -95,19 +95,36 @@ def artist_summary(fact: DataFrame) -> DataFrame:
     """Per artist, market and artist genre (NULLs form groups): distinct
     tracks, distinct track genres, mean price, first and last release date
     as text (``''`` sorts first), new-release and catalogue counts and the
-    latest load time.  One aggregation with map-side partial aggregation."""
+    latest load time.
+
+    Fact snapshots repeat each charting track week after week, so rows are
+    first collapsed per track (artist, market, artist genre, track id,
+    track genre, release date) by a hash aggregation into additive parts.
+    The second aggregation, which needs sort-based aggregation for the text
+    minimum and maximum and expands rows for the two distinct counts, then
+    works on the collapsed rows.
+    """
+    keys = ["artist_name", "chart_market", "artist_genre"]
+    per_track = fact.groupBy(*keys, "track_id", "track_genre", "release_date").agg(
+        F.sum("price").alias("price_sum"),
+        F.count("price").alias("price_n"),
+        F.count_if(F.col("release_category") == "new_release").alias("new_n"),
+        F.count_if(F.col("release_category") == "catalogue").alias("catalogue_n"),
+        F.max("loaded_at").alias("last_loaded"),
+    )
     return (
-        fact.groupBy("artist_name", "chart_market", F.col("artist_genre").alias("genre"))
+        per_track.groupBy(*keys)
         .agg(
             F.count_distinct("track_id").alias("total_tracks_charted"),
             F.count_distinct("track_genre").alias("genre_diversity"),
-            F.avg("price").alias("avg_track_price"),
+            F.try_divide(F.sum("price_sum"), F.sum("price_n")).cast("double").alias("avg_track_price"),
             F.min("release_date").alias("earliest_release"),
             F.max("release_date").alias("latest_release"),
-            F.count_if(F.col("release_category") == "new_release").alias("new_release_count"),
-            F.count_if(F.col("release_category") == "catalogue").alias("catalogue_count"),
-            F.max("loaded_at").alias("last_seen_at"),
+            F.sum("new_n").alias("new_release_count"),
+            F.sum("catalogue_n").alias("catalogue_count"),
+            F.max("last_loaded").alias("last_seen_at"),
         )
+        .withColumnRenamed("artist_genre", "genre")
         .select(*DIM_COLUMNS)
     )
 

@@ -161,23 +161,16 @@ def release_age_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
 
     ``width = (max - min) div bins + 1`` and ``bin = (age - min) div width``,
     so the maximum falls in the last bin and a single value gets a bin of
-    width 1.  Empty bins are absent.  The two bounds are one global
-    aggregate (a tree reduction returning two integers); binning and
-    counting are distributed.
+    width 1.  Empty bins are absent; no rows when no age is known.  Rows are
+    first counted per distinct age (partial aggregation), and the bounds
+    come from those counts.
     """
-    ages = df.where(F.col("days_since_release").isNotNull())
-    bounds = ages.agg(F.min("days_since_release").alias("lo"), F.max("days_since_release").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return df.sparkSession.createDataFrame([], "bin_start int, bin_end int, tracks bigint")
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = (hi - lo) // bins + 1
-    start = F.lit(lo) + F.floor((F.col("days_since_release") - F.lit(lo)) / F.lit(width)).cast("int") * F.lit(width)
-    return (
-        ages.groupBy(start.cast("int").alias("bin_start"))
-        .agg(F.count(F.lit(1)).alias("tracks"))
-        .select("bin_start", (F.col("bin_start") + F.lit(width)).cast("int").alias("bin_end"), "tracks")
-        .orderBy("bin_start")
+    ages = (
+        df.where(F.col("days_since_release").isNotNull())
+        .groupBy("days_since_release")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
+    return _histogram_from_ages(ages, bins)
 
 
 # Chart panels and the columns they group by.

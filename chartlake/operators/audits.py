@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions import normalise_text, parse_timestamp, strict_date, trim_spaces, week_start
+from chartlake.functions import (
+    exact_mean,
+    exact_sum,
+    normalise_text,
+    parse_timestamp,
+    strict_date,
+    trim_spaces,
+    week_start,
+)
 from chartlake.sources.feeds import market_from_url
 
 # A document that lands more than a day after it was fetched is late.
@@ -207,7 +215,7 @@ def price_by_market(fact: DataFrame) -> DataFrame:
     return fact.groupBy("chart_market", "price_tier").agg(
         F.count(F.lit(1)).alias("track_rows"),
         F.count("price").alias("priced_rows"),
-        F.avg("price").alias("avg_price"),
+        exact_mean(exact_sum("price"), F.count("price")).alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

@@ -25,9 +25,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def norm_value(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
+        # Exact: means are computed from exact sums, so both engines agree
+        # to the last bit.
+        return "nan" if math.isnan(v) else v
     if isinstance(v, Decimal):
         return round(float(v), 9)
     if isinstance(v, dt.datetime):

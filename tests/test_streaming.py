@@ -11,6 +11,7 @@ from chartlake.operators import models
 from chartlake.schemas import CHART_FEEDS, RAW_ARTISTS, RAW_TRACKS
 from chartlake.sources.tables import read_table
 from chartlake.streaming import aggregates
+from chartlake.streaming import feeds as feed_module
 from chartlake.streaming.feeds import FeedIngest
 from tests.builders import EXTRACTED, LOADED, doc, entry, fact_rows, raw_track
 
@@ -93,3 +94,40 @@ def test_market_kpis_match_batch_measures(spark, scratch):
     for market in ("us", "gb"):
         want = tuple(kpi_summary(fact.where(F.col("chart_market") == market)).first())
         assert got[market] == want
+
+
+def test_feed_ingest_recovers_from_a_crash_mid_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    stream = lambda: spark.readStream.schema(CHART_FEEDS).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    class CrashOnce(FeedIngest):
+        crashed = False
+
+        def process_batch(self, batch, batch_id):
+            if batch_id == 1 and not CrashOnce.crashed:
+                # Write this attempt's documents and raw tracks, then fail
+                # before the commit marker, as a lost driver would.
+                CrashOnce.crashed = True
+                original_commit = feed_module.commit
+                feed_module.commit = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("made-up crash"))
+                try:
+                    super().process_batch(batch, batch_id)
+                finally:
+                    feed_module.commit = original_commit
+            else:
+                super().process_batch(batch, batch_id)
+
+    job = CrashOnce(f"{scratch}/out")
+    _land(spark, [doc(1, 10, 0, "us", [entry("1", "A", "X")])], CHART_FEEDS, landing)
+    _land(spark, [doc(2, 10, 1, "gb", [entry("1", "A", "X"), entry("2", "B", "Y")]),
+                  doc(3, 20, 0, "us", [entry("5", "E", "Z")])], CHART_FEEDS, landing)
+    failed = job.start(stream(), f"{scratch}/ckpt", availableNow=True)
+    try:
+        failed.awaitTermination()
+    except Exception:
+        pass
+    assert failed.exception() is not None and CrashOnce.crashed
+    # Restart from the checkpoint: batch 1 is replayed under a new version.
+    _run(job.start(stream(), f"{scratch}/ckpt", availableNow=True))
+    tracks = sorted((r.run_id, r.track_id, r.chart_market) for r in job.rows(spark, "raw_tracks").collect())
+    assert tracks == [(10, "1", "us"), (10, "2", "gb"), (20, "5", "us")]

@@ -204,3 +204,17 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     plan = _plan(counts)
     assert "partial_count" in plan[plan.index("Exchange"):], plan
     assert counts.orderBy(F.desc("tracks")).first().artist_name == "Hot Artist"
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    root = data_dir("odd")
+    names = ("feed_landing_lag", "release_date_audit", "weekly_market_summary", "read_mart_csv", "raw_tracks_from_feeds")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([sorted(spark_rows(getattr(catalog, n)(spark, root)), key=repr) for n in names])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]

@@ -8,9 +8,9 @@ Data flow::
 The only join attaches each artist's genre to the tracks.  ``stg_artists``
 is unique per (artist_name, chart_market), so the join never multiplies
 rows.  No broadcast hint is given because the artist side grows with the
-data; adaptive execution broadcasts it when its measured size is small and
-otherwise keeps a sort-merge join whose skewed partitions (a hot artist)
-are split.
+data; Spark broadcasts it only when its size is under the threshold.
+Otherwise it is a sort-merge join, salted for hot artists so that one
+artist holding a large share of the tracks is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -74,16 +74,71 @@ def stg_artists(raw_artists: DataFrame) -> DataFrame:
     )
 
 
-def fct_track_performance(stg_tracks_df: DataFrame, stg_artists_df: DataFrame) -> DataFrame:
+# Keys holding at least this share of track rows are hot; there can be at
+# most 1 / HOT_KEY_SHARE of them.  Each hot key is spread over SALT_BUCKETS
+# join partitions.
+HOT_KEY_SHARE = 0.01
+SALT_BUCKETS = 16
+
+
+def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Non-NULL key values holding at least ``share`` of the rows of ``df``.
+
+    The result has at most ``1 / share`` rows whatever the input size, so
+    it can be broadcast.  Rows per key are counted with partial aggregation;
+    only the total row count (one number) reaches the driver.
+    """
+    present = None
+    for k in keys:
+        present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
+    keyed = df.where(present)
+    threshold = max(1, int(keyed.count() * share))
+    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold).drop("_n")
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    share: float = HOT_KEY_SHARE,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``keys`` (NULL keys never match), with
+    hot keys spread over ``buckets`` partitions.
+
+    ``right`` must be unique per key.  Left rows of a hot key get a salt
+    from a hash of the row; the right row of a hot key is repeated once per
+    salt, so each (key, salt) pair still matches exactly one right row.
+    Other keys keep salt 0 and are joined as usual; the right side grows by
+    at most ``buckets / share`` rows.
+    """
+    hot = F.broadcast(hot_keys(left, keys, share).withColumn("_hot", F.lit(True)))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
+    salted_left = left.join(hot, keys, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_hot")
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.join(hot, keys, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
+    return salted_left.join(salted_right, [*keys, "_salt"], "left").drop("_salt")
+
+
+def fct_track_performance(
+    stg_tracks_df: DataFrame,
+    stg_artists_df: DataFrame,
+    hot_share: float = HOT_KEY_SHARE,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
     """Staged tracks with the artist's genre, release age and category.
 
-    Left join on artist name and market (NULL keys never match).  The age
-    is counted in calendar days from the release date to the chart date.
+    Left join on artist name and market (NULL keys never match).  One
+    artist can hold a large share of all tracks, and the artist side comes
+    out of a window, which keeps adaptive execution from splitting a skewed
+    join partition; the join is therefore salted for hot keys
+    (:func:`salted_left_join`).  The age is counted in calendar days from
+    the release date to the chart date.
     """
     artists = stg_artists_df.select(
         "artist_name", "chart_market", F.col("genre").alias("artist_genre")
     )
-    joined = stg_tracks_df.join(artists, ["artist_name", "chart_market"], "left")
+    joined = salted_left_join(stg_tracks_df, artists, ["artist_name", "chart_market"], hot_share, salt_buckets)
     days = days_since_release("release_date", "chart_date")
     return (
         joined.withColumnsRenamed({"genre": "track_genre", "extracted_at": "chart_date"})

@@ -218,3 +218,29 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_hot_artist_is_spread_over_join_partitions(spark):
+    """A made-up artist holds a third of the tracks; with broadcasting off,
+    the salted join spreads it, and the rows equal the unsalted join."""
+    from chartlake.schemas import RAW_ARTISTS, RAW_TRACKS
+
+    loaded = dt.datetime(2001, 7, 1)
+    rows = [(str(i), f"t{i}", "Hot" if i % 3 == 0 else f"A{i % 200}", "LP", "Pop", "2001-06-01", 0.99, "us",
+             "2001-07-01T00:00:00", loaded) for i in range(6000)]
+    tracks = models.stg_tracks(spark.createDataFrame(rows, RAW_TRACKS).repartition(8))
+    artist_rows = [(f"A{i}", "Pop", "us", "2001-07-01T00:00:00", loaded) for i in range(200)]
+    artists = models.stg_artists(spark.createDataFrame(artist_rows + [("Hot", "Rock", "us", "2001-07-01T00:00:00", loaded)], RAW_ARTISTS))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = models.fct_track_performance(tracks, artists)
+        sizes = [r["count"] for r in fact.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < len(rows) / 3
+        plain = models.fct_track_performance(tracks, artists, hot_share=2.0)
+        assert sorted(spark_rows(fact), key=repr) == sorted(spark_rows(plain), key=repr)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -64,73 +64,90 @@ def newest_landing(feeds: DataFrame) -> datetime:
 # Dashboard over published facts.
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Fact snapshots with the dashboard's long column names, using short names where the long ones are missing."""
     return dashboard.resolve_columns(_t(spark, root, "track_facts"))
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """(facet, value): sorted distinct non-NULL markets, genres and release categories, the filter options."""
     return dashboard.facet_values(_t(spark, root, "track_facts"))
 
 
 def filter_tracks(spark: SparkSession, root: str, market: str | None = DEFAULT_MARKET,
                   genre: str | None = DEFAULT_GENRE, release: str | None = dashboard.ALL) -> DataFrame:
+    """Fact rows matching the selected market, genre and release category (None means All)."""
     return dashboard.filter_tracks(_t(spark, root, "track_facts"), market, genre, release)
 
 
 def filter_artists(spark: SparkSession, root: str, market: str | None = DEFAULT_MARKET) -> DataFrame:
+    """Artist dimension rows of the selected market (None means All)."""
     return dashboard.filter_artists(_t(spark, root, "artist_facts"), market)
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline measures: rows, distinct track names and artists, genres, mean age, new releases."""
     return dashboard.kpi_summary(_t(spark, root, "track_facts"))
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen artists with most named track rows, smallest first as the bar chart draws them."""
     return dashboard.top_artists(_t(spark, root, "track_facts"))
 
 
 def genre_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest genres with their share of those ten."""
     return dashboard.genre_breakdown(_t(spark, root, "track_facts"))
 
 
 def market_genre_top(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty largest (market, genre) pairs overall."""
     return dashboard.market_genre_top(_t(spark, root, "track_facts"))
 
 
 def release_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Named track rows per release category and market."""
     return dashboard.release_mix(_t(spark, root, "track_facts"))
 
 
 def price_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Named track rows per price tier; empty tiers are absent."""
     return dashboard.price_tier_distribution(_t(spark, root, "track_facts"))
 
 
 def release_age_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-bin histogram of release ages with integer edges."""
     return dashboard.release_age_histogram(_t(spark, root, "track_facts"))
 
 
 def search_tracks(spark: SparkSession, root: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
+    """The track list filtered by a case-insensitive regular expression over track, artist and genre."""
     return dashboard.search_tracks(_t(spark, root, "track_facts"), pattern)
 
 
 def track_list(spark: SparkSession, root: str) -> DataFrame:
+    """The seven display columns of every fact row."""
     return dashboard.track_list(_t(spark, root, "track_facts"))
 
 
 def kpis_all_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Headline measures for every market, genre and category selection (NULL meaning All) with rows."""
     return dashboard.kpis_all_filters(_t(spark, root, "track_facts"))
 
 
 def top_artists_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, the fifteen artists with most named track rows, ranked 1 to 15."""
     return dashboard.top_artists_by_market(_t(spark, root, "track_facts"))
 
 
 def genre_share_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, the ten largest genres and their share of those ten."""
     return dashboard.genre_share_by_market(_t(spark, root, "track_facts"))
 
 
 def dashboard_datasets(spark: SparkSession, root: str, market: str | None = dashboard.ALL,
                        genre: str | None = dashboard.ALL, release: str | None = dashboard.ALL,
                        pattern: str = "") -> DataFrame:
+    """Every dashboard dataset for one selection, as (dataset, row as JSON), in one job."""
     return jobs.dashboard_datasets(
         _t(spark, root, "track_facts"), _t(spark, root, "artist_facts"), market, genre, release, pattern
     )
@@ -139,78 +156,96 @@ def dashboard_datasets(spark: SparkSession, root: str, market: str | None = dash
 # Published-fact audits.
 
 def artist_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The artist dimension recomputed from all fact snapshots."""
     return models.artist_summary(_t(spark, root, "track_facts"))
 
 
 def artist_genre_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per market: fact rows, rows without an artist match, rows whose two genres differ."""
     return audits.artist_genre_consistency(_t(spark, root, "track_facts"))
 
 
 def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Songs charted under several ids: normalised title and artist with two or more ids."""
     return audits.duplicate_titles(_t(spark, root, "track_facts"))
 
 
 def track_chart_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per track and market: distinct chart days, appearances, first and last chart date."""
     return audits.track_chart_history(_t(spark, root, "track_facts"))
 
 
 def weekly_market_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and Monday-based week: rows, distinct tracks and artists, new releases."""
     return audits.weekly_market_summary(_t(spark, root, "track_facts"))
 
 
 def artist_market_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist: markets, rows, distinct tracks, first and last chart date."""
     return audits.artist_market_reach(_t(spark, root, "track_facts"))
 
 
 def approx_unique_artists(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct artists per market."""
     return audits.approx_unique_artists(_t(spark, root, "track_facts"))
 
 
 def approx_release_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 25th, 50th, 75th and 90th percentiles of release age per market."""
     return audits.approx_release_age_quantiles(_t(spark, root, "track_facts"))
 
 
 def read_mart_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fact rows parsed from landed CSV export lines, with file id and line number."""
     return csv_source.read_mart_csv_lines(_t(spark, root, "mart_csv_lines"))
 
 
 # Raw-table audits and checks.
 
 def padded_artist_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed artist names with two or more raw spellings (padding only) in one market."""
     return audits.padded_artist_collisions(_t(spark, root, "raw_artists"))
 
 
 def raw_repeat_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table: rows, exact repeats, and rows loaded again under a later load time."""
     return audits.raw_repeat_audit(_t(spark, root, "raw_tracks"), _t(spark, root, "raw_artists"))
 
 
 def release_date_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per market: raw rows with empty, unparseable, future and usable release dates."""
     return audits.release_date_audit(_t(spark, root, "raw_tracks"))
 
 
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per raw table and load time."""
     return audits.load_row_counts(_t(spark, root, "raw_tracks"), _t(spark, root, "raw_artists"))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count per column of the raw track table, and whether the check passes."""
     return quality.check_not_null(_t(spark, root, "raw_tracks"))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw market values outside us and gb, with their row counts."""
     return quality.check_accepted_values(_t(spark, root, "raw_tracks"), "chart_market", quality.ACCEPTED_MARKETS)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Raw track ids that occur more than once, with their counts."""
     return quality.check_unique(_t(spark, root, "raw_tracks"), "track_id")
 
 
 # Models built from the raw tables.
 
 def stg_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The staging view of raw tracks, published as view ``stg_tracks``."""
     return materialize_view(models.stg_tracks(_t(spark, root, "raw_tracks")), "stg_tracks")
 
 
 def stg_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The staging view of raw artists, latest load per trimmed name and market (view ``stg_artists``)."""
     return materialize_view(models.stg_artists(_t(spark, root, "raw_artists")), "stg_artists")
 
 
@@ -219,6 +254,7 @@ def _build(spark: SparkSession, root: str, job: str) -> jobs.ModelSet:
 
 
 def fct_track_performance(spark: SparkSession, root: str) -> DataFrame:
+    """The track fact table, rebuilt from the raw tables and written in full."""
     target = job_dir(spark, "fct_track_performance", root)
     stg_t = materialize_view(models.stg_tracks(_t(spark, root, "raw_tracks")), "stg_tracks")
     stg_a = materialize_view(models.stg_artists(_t(spark, root, "raw_artists")), "stg_artists")
@@ -226,28 +262,34 @@ def fct_track_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The artist dimension, rebuilt from a freshly built fact and written in full."""
     return _build(spark, root, "dim_artists").dim_artists
 
 
 def build_models(spark: SparkSession, root: str) -> DataFrame:
+    """Builds both views and both tables from the raw tables; returns (model, row_count)."""
     return _build(spark, root, "build_models").row_counts()
 
 
 def test_models(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the models, then runs the seventeen declared checks; returns the check report."""
     return jobs.test_models(_build(spark, root, "test_models"))
 
 
 # Feed ingestion.
 
 def read_chart_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct landed document: ids, market, fetch and landing time, entry count."""
     return feed_source.read_chart_feeds(_t(spark, root, "chart_feeds"))
 
 
 def validate_chart_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents that would abort their run, with the first failing reason."""
     return feed_source.validate_chart_feeds(_t(spark, root, "chart_feeds"))
 
 
 def explode_feed_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry of every valid run, before deduplication."""
     entries = feed_source.feed_entries(_t(spark, root, "chart_feeds"))
     return entries.select(
         "doc_id", "run_id", "feed_order", "position", "chart_market", "track_id", "track_name",
@@ -256,31 +298,37 @@ def explode_feed_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_tracks_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the first entry of each track id, as raw track rows."""
     feeds = _t(spark, root, "chart_feeds")
     return ingest.raw_tracks_from_entries(feed_source.feed_entries(feeds), newest_landing(feeds))
 
 
 def raw_artists_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the first entry of each untrimmed artist name and market, as raw artist rows."""
     feeds = _t(spark, root, "chart_feeds")
     return ingest.raw_artists_from_entries(feed_source.feed_entries(feeds), newest_landing(feeds))
 
 
 def run_market_dedup_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid run and market: entries, entries kept by the first-seen rule, repeats."""
     entries = feed_source.feed_entries(_t(spark, root, "chart_feeds"), keep_empty_documents=True)
     return ingest.run_market_dedup_stats(entries)
 
 
 def feed_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per market: documents, documents landing over a day late, largest lag in seconds."""
     return audits.feed_landing_lag(_t(spark, root, "chart_feeds"))
 
 
 def extract_load_run(spark: SparkSession, root: str) -> DataFrame:
+    """The extract-and-load job; returns the row counts of the replaced raw tables."""
     feeds = _t(spark, root, "chart_feeds")
     target = job_dir(spark, "extract_load_run", root)
     return jobs.extract_load(feeds, target, newest_landing(feeds)).counts
 
 
 def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Feeds to raw tables to models to checks in one run; returns the check report."""
     feeds = _t(spark, root, "chart_feeds")
     target = job_dir(spark, "weekly_refresh", root)
     return jobs.weekly_refresh(feeds, target, newest_landing(feeds))
@@ -288,8 +336,10 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_repeat_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, entries repeating a track first charted earlier in the run, by that first market."""
     return ingest.market_repeat_sources(feed_source.feed_entries(_t(spark, root, "chart_feeds")))
 
 
 def price_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and price tier: rows, priced rows, mean, minimum and maximum price."""
     return audits.price_by_market(_t(spark, root, "track_facts"))

@@ -35,7 +35,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the queries")
     args = parser.parse_args(argv)
     if args.list or not args.query:
-        print("\n".join(sorted(queries)))
+        for name in sorted(queries):
+            summary = (inspect.getdoc(queries[name]) or "").split("\n")[0]
+            print(f"{name:30s} {summary}".rstrip())
         return
     if args.query not in queries or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing TABLES_DIR; see --list")

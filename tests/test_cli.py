@@ -10,7 +10,7 @@ from tests.helpers import spark_rows
 
 def test_list_names_every_query(capsys):
     main(["--list"])
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == sorted(catalogue()) and "top_artists" in listed and "weekly_refresh" in listed
 
 

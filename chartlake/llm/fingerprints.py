@@ -40,7 +40,7 @@ def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame
     are equal.  Repeated paragraphs count each time.  Other columns and repeated rows stay.
     """
     kept = [f for f in rows.schema.fields if f.name not in (text, *others)]
-    schema = StructType(kept)
+    schema = StructType(list(kept))
     for name in (text, *others):
         schema = schema.add(f"{name}_fingerprint", "string")
     for name in others:

@@ -57,7 +57,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
             continue
         values = keys.to_numpy(zero_copy_only=False)
         cut = int(values.searchsorted(last))
-        yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+        if held or cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
         held = [batch.slice(cut)]
     if held:
         yield pa.Table.from_batches(held)

@@ -68,10 +68,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """``text, label`` of at most ``per_label`` documents for each label.
 
     ``labels (doc_id, label)``.  NULL labels and held-out documents are left out; the
-    others are taken in the order of a hash of their id.
+    others are taken in the order of a hash of their id.  Labels are few.
     """
+    known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    # A share of each label by hash comes first: about twice the bound, so no task ranks a whole frequent label.
+    share = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(1 << 20)) * F.col("rows")
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    chosen = (known.join(F.broadcast(known.groupBy("label").agg(F.count("*").alias("rows"))), "label")
+              .where(share <= (2 * per_label) << 20)
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
               .select("doc_id", "label"))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

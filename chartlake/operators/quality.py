@@ -88,12 +88,19 @@ def quality_report(
 ) -> DataFrame:
     """One row per check: model, column_name, check_name, failures, passed.
 
-    All checks on one model are evaluated by one aggregation over it.
+    All checks on one model are evaluated by one aggregation over it, except
+    ``unique``, which counts the values that occur more than once by a grouping of its own.
     Checks only report; they never change the models.
     """
     parts = []
     for model in dict.fromkeys(m for m, *_ in checks):
-        mine = [(col, chk, vals) for m, col, chk, vals in checks if m == model]
+        for m, col, chk, _ in checks:
+            if m == model and chk == "unique":
+                parts.append(check_unique(models[model], col).agg(F.count("*").alias("failures")).select(
+                    F.lit(model).alias("model"), F.lit(col).alias("column_name"), F.lit(chk).alias("check_name"), "failures"))
+        mine = [(col, chk, vals) for m, col, chk, vals in checks if m == model and chk != "unique"]
+        if not mine:
+            continue
         agg = models[model].agg(*[_failure_count(col, chk, vals).alias(f"_{i}") for i, (col, chk, vals) in enumerate(mine)])
         rows = F.array(*[
             F.struct(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators import audits, dashboard, ingest, models, quality
+from chartlake.operators import audits, changes, dashboard, ingest, models, quality
 from chartlake.plans import jobs
 from chartlake.session import job_dir
 from chartlake.sources import csv as csv_source
@@ -343,3 +343,18 @@ def market_repeat_sources(spark: SparkSession, root: str) -> DataFrame:
 def price_by_market(spark: SparkSession, root: str) -> DataFrame:
     """Per market and price tier: rows, priced rows, mean, minimum and maximum price."""
     return audits.price_by_market(_t(spark, root, "track_facts"))
+
+
+def chart_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and snapshot: tracks, and how many entered and left since the one before."""
+    return changes.chart_turnover(_t(spark, root, "track_facts"))
+
+
+def artist_genre_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Artists whose genre changed between loads, with both genres and load times."""
+    return changes.artist_genre_drift(_t(spark, root, "raw_artists"))
+
+
+def market_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of markets: their tracks, the tracks they share and their similarity."""
+    return changes.market_overlap(feed_source.feed_entries(_t(spark, root, "chart_feeds")))

@@ -138,6 +138,6 @@ def dashboard_datasets(
         "artists": dash.filter_artists(dim, market),
     }
     return _stack([
-        df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns)).alias("row"))
+        df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         for name, df in parts.items()
     ])

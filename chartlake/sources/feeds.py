@@ -45,14 +45,17 @@ _FEED_DDL = (
     "`im:artist`: struct<label: string>, "
     "`im:collection`: struct<`im:name`: struct<label: string>>, "
     "category: struct<attributes: map<string,string>>, "
-    "`im:price`: struct<attributes: struct<amount: string>>, "
+    "`im:price`: struct<attributes: struct<amount: variant>>, "
     "`im:releaseDate`: struct<label: string>"
     ">>>, _corrupt_record string"
 )
 
 # A price amount is accepted when absent, null, empty or a plain decimal:
 # optional sign, digits, and optionally a point followed by digits.
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# Options of a strict JSON reader.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _normalised_entry(
@@ -95,7 +98,8 @@ def _entry_from_struct(e: Column) -> Column:
         e["im:collection"]["im:name"]["label"],
         F.try_element_at(cat_attrs, F.lit("label")),
         e["im:releaseDate"]["label"],
-        e["im:price"]["attributes"]["amount"],
+        # A price written as a JSON number keeps its digits; as a string field it could turn into exponent form.
+        F.try_variant_get(e["im:price"]["attributes"]["amount"], "$", "string"),
         required_ok,
     )
 
@@ -150,20 +154,23 @@ def feed_documents(feeds: DataFrame) -> DataFrame:
     """
     parsed = feeds.select(
         "doc_id", "run_id", "feed_order", "source_url", "extracted_at", "landed_at", "payload",
-        F.from_json("payload", _FEED_DDL, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("j"),
+        F.from_json("payload", _FEED_DDL, {"columnNameOfCorruptRecord": "_corrupt_record", **_STRICT}).alias("j"),
     )
     fast_entries = F.col("j")["feed"]["entry"]
     suspect = F.col("j")["_corrupt_record"].isNotNull() | fast_entries.isNull()
     exact = F.try_parse_json("payload")
-    entries = F.when(~suspect, F.transform(fast_entries, _entry_from_struct)).otherwise(
-        F.transform(F.try_variant_get(exact, "$.feed.entry", "array<variant>"), _entry_from_variant)
+    # The parsers stop after the first JSON value.  Followed by a second array
+    # element, a payload makes an array of two only if it is one whole value.
+    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), "payload", F.lit(",0]"))) == 2, F.lit(False))
+    entries = F.when(whole & ~suspect, F.transform(fast_entries, _entry_from_struct)).when(
+        whole, F.transform(F.try_variant_get(exact, "$.feed.entry", "array<variant>"), _entry_from_variant)
     )
     docs = parsed.select(
         "doc_id", "run_id", "feed_order", "source_url",
         market_from_url("source_url").alias("chart_market"),
         "extracted_at", "landed_at",
         entries.alias("entries"),
-        (~suspect | exact.isNotNull()).alias("parses"),
+        (whole & (~suspect | exact.isNotNull())).alias("parses"),
     )
     reason = (
         F.when(~F.col("parses"), F.lit("unparseable"))

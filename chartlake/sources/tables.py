@@ -63,7 +63,9 @@ def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     """(batch_id, version) of every committed version; empty if none."""
     try:
         return spark.read.schema(_COMMIT_SCHEMA).json(f"{table_dir.rstrip('/')}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], _COMMIT_SCHEMA)
 
 

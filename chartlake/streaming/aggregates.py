@@ -153,6 +153,12 @@ def start_keyed_upsert(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         previous = current_version(spark, output)
+        version = new_version(f"{batch_id:012d}-")
+        # The changed rows are used twice below; read back from files, the
+        # stateful aggregation runs once.
+        changes = f"{output}/_changes/version={version}"
+        changed.write.mode("errorifexists").parquet(changes)
+        changed = spark.read.schema(changed.schema).parquet(changes)
         merged = changed
         if previous is not None:
             old = spark.read.parquet(version_path(output, previous))
@@ -161,7 +167,6 @@ def start_keyed_upsert(
                 cond = old[k].eqNullSafe(changed[k])
                 match = cond if match is None else match & cond
             merged = old.join(changed, match, "left_anti").unionByName(changed)
-        version = new_version(f"{batch_id:012d}-")
         merged.write.mode("errorifexists").parquet(version_path(output, version))
         commit(spark, output, version, batch_id)
 

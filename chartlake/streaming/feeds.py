@@ -9,8 +9,7 @@ job therefore keeps rows per run, not per micro-batch:
    narrow form under ``documents/extract_date=<d>/version=<v>``, where the
    version ``v`` names this attempt at batch ``b``.
 2. For every run the batch touches, all stored documents of that run are
-   read back (partition pruning on the extraction dates of the batch, give
-   or take a day) and the run is rebuilt with the batch rules: a run with
+   read back and the run is rebuilt with the batch rules: a run with
    an invalid document yields nothing, copies are dropped, and the first
    entry per track id (and per artist and market) wins.
 3. The rebuilt rows are appended under ``raw_tracks/version=<v>`` and
@@ -19,6 +18,9 @@ job therefore keeps rows per run, not per micro-batch:
    written.  The current rows of a run are those of the newest committed
    version that rebuilt it (:meth:`FeedIngest.rows`).
 
+``run_dates/version=<v>`` lists the extraction dates of each run's documents,
+so step 2 opens only the folders of those dates, however far apart they are.
+
 Nothing is overwritten or deleted.  An attempt that dies before its commit
 marker leaves files that no reader looks at; Structured Streaming then
 replays the batch from its checkpoint under a new version, which rebuilds
@@ -29,8 +31,6 @@ lost and none appears twice.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +43,10 @@ from chartlake.sources.tables import commit, committed_versions, new_version
 _DOC_COLUMNS = ("doc_id", "run_id", "feed_order", "chart_market", "extracted_at", "entries", "reason")
 
 
+# Folder name of rows whose extraction time can't be read.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
 class FeedIngest:
     """Paths of one ingestion job below ``root``."""
 
@@ -52,6 +56,7 @@ class FeedIngest:
         self.raw_tracks = f"{self.root}/raw_tracks"
         self.raw_artists = f"{self.root}/raw_artists"
         self.run_versions = f"{self.root}/run_versions"
+        self.run_dates = f"{self.root}/run_dates"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of landed documents (see module docs)."""
@@ -71,13 +76,8 @@ class FeedIngest:
             spark.read.schema(docs.schema).option("basePath", self.documents)
             .parquet(f"{self.documents}/extract_date=*/version={version}")
         )
-        # The batch spans a few extraction dates; the documents of its runs
-        # were fetched within minutes of each other, so a day either side
-        # covers every document of every touched run.
-        dates = [r[0] for r in stored.select("extract_date").distinct().collect()]
-        window = sorted({d + timedelta(days=k) for d in dates for k in (-1, 0, 1)})
-        # Only the folders of these dates are listed, never the whole history.
-        date_glob = ",".join(d.isoformat() for d in window)
+        stored.select("run_id", "extract_date", "version").distinct().write.mode("append").partitionBy(
+            "version").parquet(self.run_dates)
         readable = (
             committed_versions(spark, self.root)
             .where(F.col("batch_id") < batch_id)
@@ -85,6 +85,13 @@ class FeedIngest:
             .unionByName(spark.createDataFrame([(version,)], "version string"))
         )
         touched = stored.select("run_id").distinct()
+        dates = (
+            spark.read.schema("run_id long, extract_date date, version string").parquet(self.run_dates)
+            .join(readable, "version", "left_semi").join(touched, "run_id", "left_semi")
+            .select("extract_date").distinct().collect()
+        )
+        # Only the folders of these dates are listed, never the whole history.
+        date_glob = ",".join(d.isoformat() if d else _NO_DATE for (d,) in dates)
         run_docs = (
             spark.read.schema(docs.schema).option("basePath", self.documents)
             .parquet(f"{self.documents}/extract_date={{{date_glob}}}")

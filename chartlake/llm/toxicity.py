@@ -22,19 +22,27 @@ from chartlake.llm.staging import labelled_sample
 
 #: Documents with either label that a model is fitted on at most.
 PER_LABEL = 4000
+#: Characters of a word's beginning, which stands for all of its endings.
+PREFIX = 5
 #: How many standard errors more often a word must occur in toxic documents to be weighed.
 MIN_EVIDENCE = 4.0
 #: Sentence probability from which a sentence is reported, and document score from which a document is.
 SENTENCE_LIMIT, DOCUMENT_LIMIT = 0.3, 0.7
 #: Fitting: steps, step size and pull of the weights to zero.
-STEPS, RATE, DECAY = 400, 0.1, 1e-4
+STEPS, RATE, DECAY = 600, 0.1, 1e-5
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORDS = re.compile(r"\w+").findall
 
 
+def _features(text: str) -> set[str]:
+    """The distinct lower-case words, and the beginnings that longer words share (``beginning*``)."""
+    words = set(_WORDS(text.lower()))
+    return words | {word[:PREFIX] + "*" for word in words if len(word) > PREFIX}
+
+
 class Model:
-    """Log-odds of a sentence: ``bias`` plus the weights of its distinct words."""
+    """Log-odds of a sentence: ``bias`` plus the weights of its distinct words and beginnings of words."""
 
     def __init__(self, bias: float, weights: dict[str, float]):
         self.bias, self.weights = bias, weights
@@ -86,7 +94,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             for text in batch.column("text"):
                 safe, found = 0.0, []
                 for sentence in _SENTENCE.finditer(text.as_py() or ""):
-                    marked = weights.keys() & set(_WORDS(sentence[0].lower()))
+                    marked = weights.keys() & _features(sentence[0])
                     if not marked:
                         safe += harmless
                         continue
@@ -109,7 +117,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
             docs[label] += 1
-            seen[label].update(set(_WORDS((text.as_py() or "").lower())))
+            seen[label].update(_features(text.as_py() or ""))
     kept = {label: {w: n for w, n in seen[label].items() if label or w in seen[1] or n > 1} for label in seen}
     yield pa.RecordBatch.from_arrays(
         [pa.array([0, 1], pa.int64()), pa.array([docs[0], docs[1]], pa.int64()),
@@ -121,7 +129,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _marked_sentences(batches: Iterator[pa.RecordBatch], words: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """The number of sentences of each text, and the weighed words of those that have any."""
     for batch in batches:
-        sentences = [[words.keys() & set(_WORDS(s.lower())) for s in _SENTENCE.findall(text.as_py() or "")]
+        sentences = [[words.keys() & _features(s) for s in _SENTENCE.findall(text.as_py() or "")]
                      for text in batch.column("text")]
         marked = [[sorted(words[w] for w in s) for s in text if s] for text in sentences]
         yield pa.RecordBatch.from_arrays(

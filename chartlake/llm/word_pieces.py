@@ -92,8 +92,9 @@ class PieceCounter:
         """Number of words and of their pieces."""
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        for word in set(words) - self.known.keys():
-            self.known[word] = self.word(word.encode("utf-8"))
+        for word in set(words):
+            if word not in self.known:
+                self.known[word] = self.word(word.encode("utf-8"))
         return len(words), sum(map(self.known.__getitem__, words))
 
     def word(self, word: bytes) -> int:

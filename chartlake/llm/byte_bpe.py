@@ -133,7 +133,7 @@ class Encoder:
     def _encode_split(self, texts: list[list[str]]) -> list[np.ndarray]:
         if len(self.known) > KEPT_PIECES:
             self.known = {}
-        new = list(set().union(*texts) - self.known.keys())
+        new = [piece for piece in set().union(*texts) if piece not in self.known]
         self.known.update(zip(new, self.merge([piece.encode("utf-8") for piece in new])))
         empty = [np.empty(0, np.int32)]
         return [np.concatenate(list(map(self.known.__getitem__, pieces)) or empty) for pieces in texts]

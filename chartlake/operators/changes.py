@@ -31,6 +31,32 @@ def chart_turnover(fact: DataFrame) -> DataFrame:
         "chart_market", "loaded_at", "previous_loaded_at", "tracks", "entered", "exited")
 
 
+def chart_rank_history(entries_with_empty_docs: DataFrame) -> DataFrame:
+    """Each charted track's rank, with its rank in the market's chart before, its best rank and its charts so far.
+
+    Expects ``feed_entries(..., keep_empty_documents=True)``: a document without entries is a chart too.
+    Charts are numbered within their day first and then across days, so no task orders a whole market.
+    """
+    entries = entries_with_empty_docs.withColumn("chart_date", parse_timestamp("extracted_at"))
+    charts = entries.select("doc_id", "chart_market", "chart_date", F.to_date("chart_date").alias("day")).distinct()
+    days = charts.groupBy("chart_market", "day").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("chart_market").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("chart_market").alias("m"), F.col("day").alias("d"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    in_day = Window.partitionBy("chart_market", "day").orderBy("chart_date", "doc_id")
+    numbers = charts.withColumn("number", F.row_number().over(in_day)).join(
+        days, F.col("chart_market").eqNullSafe(F.col("m")) & F.col("day").eqNullSafe(F.col("d"))
+    ).select("doc_id", (F.col("offset") + F.col("number")).alias("number"))
+
+    ranks = entries.where("track_id IS NOT NULL").groupBy("doc_id", "track_id", "chart_market", "chart_date").agg(
+        (F.min("position") + 1).alias("rank")).join(numbers, "doc_id")
+    of_track = Window.partitionBy("chart_market", "track_id").orderBy("number")
+    so_far = of_track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranks.select(
+        "doc_id", "track_id", "chart_market", "chart_date", "rank",
+        F.when(F.lag("number").over(of_track) == F.col("number") - 1, F.lag("rank").over(of_track)).alias("previous_rank"),
+        F.min("rank").over(so_far).alias("peak_rank"), F.count("*").over(so_far).alias("charts"))
+
+
 def artist_genre_drift(raw_artists: DataFrame) -> DataFrame:
     """Artists whose genre differs from that in the latest earlier load that has them.
 

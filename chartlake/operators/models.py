@@ -85,15 +85,15 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> Da
     """Non-NULL key values holding at least ``share`` of the rows of ``df``.
 
     The result has at most ``1 / share`` rows whatever the input size, so
-    it can be broadcast.  Rows per key are counted with partial aggregation;
-    only the total row count (one number) reaches the driver.
+    it can be broadcast.  The total is summed from the counts per key, so one
+    pass over the key columns serves both, and nothing runs before the join.
     """
-    present = None
+    present = F.lit(True)
     for k in keys:
-        present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
-    keyed = df.where(present)
-    threshold = max(1, int(keyed.count() * share))
-    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold).drop("_n")
+        present &= F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= total * share).drop("_n")
 
 
 def salted_left_join(

@@ -7,6 +7,7 @@ over that model, then stacks the per-check rows.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,41 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+# Keys that must be unique, and keys whose rows must exist in another model: (model, columns, other model).
+UNIQUE_KEYS = (
+    ("stg_tracks", ("track_id",)),
+    ("fct_track_performance", ("track_id",)),
+    ("stg_artists", ("artist_name", "chart_market")),
+    ("dim_artists", ("artist_name", "chart_market", "genre")),
+)
+RELATIONSHIPS = (
+    ("fct_track_performance", ("artist_name", "chart_market"), "stg_artists"),
+    ("fct_track_performance", ("artist_name", "chart_market"), "dim_artists"),
+)
+
+
+def key_report(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per key check: model, column_names, check_name, refers_to, failures, passed.
+
+    ``unique`` counts the keys found in several rows, ``relationships`` the rows without a partner.  Rows
+    with a NULL in the key are left out.  Rows are counted per key first, so a frequent key costs one row in the join.
+    """
+    def counts(model: str, columns: Sequence[str]) -> DataFrame:
+        return models[model].dropna(subset=list(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def row(failures: DataFrame, model: str, columns: Sequence[str], check: str, other: str | None) -> DataFrame:
+        return failures.select(
+            F.lit(model).alias("model"), F.lit(", ".join(columns)).alias("column_names"), F.lit(check).alias("check_name"),
+            F.lit(other).cast("string").alias("refers_to"), "failures", (F.col("failures") == 0).alias("passed"))
+
+    parts = [row(counts(model, columns).agg(F.count_if(F.col("_n") > 1).alias("failures")), model, columns, "unique", None)
+             for model, columns in UNIQUE_KEYS]
+    for model, columns, other in RELATIONSHIPS:
+        missing = counts(model, columns).join(models[other].select(*columns), list(columns), "left_anti")
+        parts.append(row(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures")), model, columns, "relationships", other))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _failure_count(column: str, check: str, values: tuple[str, ...] | None) -> Column:
     c = F.col(column)
     if check == "not_null":

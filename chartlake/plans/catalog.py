@@ -297,16 +297,16 @@ def explode_feed_entries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def raw_tracks_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+def raw_tracks_from_feeds(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
     """Per run, the first entry of each track id, as raw track rows."""
     feeds = _t(spark, root, "chart_feeds")
-    return ingest.raw_tracks_from_entries(feed_source.feed_entries(feeds), newest_landing(feeds))
+    return ingest.raw_tracks_from_entries(feed_source.feed_entries(feeds), loaded_at or newest_landing(feeds))
 
 
-def raw_artists_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+def raw_artists_from_feeds(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
     """Per run, the first entry of each untrimmed artist name and market, as raw artist rows."""
     feeds = _t(spark, root, "chart_feeds")
-    return ingest.raw_artists_from_entries(feed_source.feed_entries(feeds), newest_landing(feeds))
+    return ingest.raw_artists_from_entries(feed_source.feed_entries(feeds), loaded_at or newest_landing(feeds))
 
 
 def run_market_dedup_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -320,19 +320,53 @@ def feed_landing_lag(spark: SparkSession, root: str) -> DataFrame:
     return audits.feed_landing_lag(_t(spark, root, "chart_feeds"))
 
 
-def extract_load_run(spark: SparkSession, root: str) -> DataFrame:
+def extract_load_run(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
     """The extract-and-load job; returns the row counts of the replaced raw tables."""
     feeds = _t(spark, root, "chart_feeds")
     target = job_dir(spark, "extract_load_run", root)
-    return jobs.extract_load(feeds, target, newest_landing(feeds)).counts
+    return jobs.extract_load(feeds, target, loaded_at or newest_landing(feeds)).counts
 
 
-def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+def _marts(spark: SparkSession, root: str) -> str:
+    """Where the refresh jobs publish the fact and the artist dimension built from the tables in ``root``."""
+    return job_dir(spark, "marts", root)
+
+
+def weekly_refresh(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
     """Feeds to raw tables to models to checks in one run; returns the check report."""
     feeds = _t(spark, root, "chart_feeds")
-    target = job_dir(spark, "weekly_refresh", root)
-    return jobs.weekly_refresh(feeds, target, newest_landing(feeds))
+    return jobs.weekly_refresh(feeds, _marts(spark, root), loaded_at or newest_landing(feeds))
+
+
+def refresh_dashboard(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
+    """The weekly refresh, then the headline measures of every filter selection from the published fact."""
+    feeds = _t(spark, root, "chart_feeds")
+    return jobs.refresh_dashboard(feeds, _marts(spark, root), loaded_at or newest_landing(feeds))
+
+
+def salvage_rejected_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Raw track rows from the usable entries of rejected runs; the rest is quarantined with reasons."""
+    return jobs.salvage_rejected_runs(_t(spark, root, "chart_feeds"), job_dir(spark, "salvage_rejected_runs", root))
+
+
+def chart_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per chart and track: rank, rank in the market's chart before, best rank and number of charts so far."""
+    entries = feed_source.feed_entries(_t(spark, root, "chart_feeds"), keep_empty_documents=True).select(
+        "doc_id", "chart_market", "extracted_at", "position", "track_id")
+    # Charts are numbered and ranks compared from one parse of the feeds.
+    return changes.chart_rank_history(replace_table(entries, job_dir(spark, "chart_rank_history", root), "chart_entries"))
+
+
+def test_model_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the models, then checks that their keys are unique and their references exist."""
+    return quality.key_report(_build(spark, root, "test_model_keys").as_dict())
+
 
+def export_dashboard_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the fact and artist snapshots as CSV files; returns the tracks as read back from them."""
+    target = job_dir(spark, "export_dashboard_csv", root)
+    csv_source.export_csv(_t(spark, root, "artist_facts"), target, "artists")
+    return csv_source.export_csv(_t(spark, root, "track_facts"), target, "tracks")
 
 
 def market_repeat_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators import dashboard as dash
@@ -21,8 +21,8 @@ from chartlake.operators.ingest import raw_artists_from_entries, raw_tracks_from
 from chartlake.operators.models import dim_artists, fct_track_performance, stg_artists, stg_tracks
 from chartlake.operators.quality import DEFAULT_CHECKS, quality_report
 from chartlake.schemas import RAW_ARTISTS, RAW_TRACKS
-from chartlake.sources.feeds import feed_entries
-from chartlake.sources.tables import materialize_view, replace_table
+from chartlake.sources.feeds import feed_entries, rejected_entries
+from chartlake.sources.tables import materialize_view, read_table, replace_table
 
 
 MODEL_ORDER = ("stg_tracks", "stg_artists", "fct_track_performance", "dim_artists")
@@ -112,6 +112,32 @@ def weekly_refresh(feeds: DataFrame, target: str, loaded_at: datetime) -> DataFr
     return test_models(models)
 
 
+def refresh_dashboard(feeds: DataFrame, target: str, loaded_at: datetime) -> DataFrame:
+    """:func:`weekly_refresh` into ``target``, then the headline measures of every
+    filter selection over the fact as published there.
+
+    The check report is kept as table ``check_report``; failed checks hold nothing back.
+    """
+    replace_table(weekly_refresh(feeds, target, loaded_at), target, "check_report")
+    return dash.kpis_all_filters(read_table(feeds.sparkSession, target, "fct_track_performance"))
+
+
+def published_dashboard(spark: SparkSession, target: str, **selection: str | None) -> dict[str, DataFrame]:
+    """:func:`dashboard_panels` over the fact and the artist dimension that the last refresh into ``target`` published."""
+    return dashboard_panels(read_table(spark, target, "fct_track_performance"), read_table(spark, target, "dim_artists"), **selection)
+
+
+def salvage_rejected_runs(feeds: DataFrame, target: str) -> DataFrame:
+    """Raw track rows from the usable entries of runs that validation rejected.
+
+    Everything else of those runs goes to table ``quarantine`` under ``target``: one
+    row for each document without readable entries and for each bad entry, with its reason.
+    """
+    entries = replace_table(rejected_entries(feeds), target, "_staging_rejected_entries")
+    replace_table(entries.where("reason IS NOT NULL").select("doc_id", "run_id", "position", "reason"), target, "quarantine")
+    return raw_tracks_from_entries(entries.where("reason IS NULL"), datetime(1970, 1, 1)).drop("loaded_at")
+
+
 def dashboard_datasets(
     fact: DataFrame,
     dim: DataFrame,
@@ -120,8 +146,45 @@ def dashboard_datasets(
     release: str | None = dash.ALL,
     pattern: str = "",
 ) -> DataFrame:
-    """Every dataset the dashboard shows for one filter selection, stacked
-    into one DataFrame of (dataset, row) with each row as JSON text.
+    """:func:`dashboard_panels` stacked into one DataFrame of (dataset,
+    position, row) with each row as JSON text.
+
+    ``position`` counts the rows of the panels that have an order from 1; it is NULL in the others.
+    """
+    parts = dashboard_panels(fact, dim, market, genre, release, pattern)
+    return _stack([
+        df.select(F.lit(name).alias("dataset"), _position(name).alias("position"),
+                  F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+        for name, df in parts.items()
+    ])
+
+
+# The order of the panels that have one; each holds a bounded number of rows.
+_PANEL_ORDER = {
+    "top_artists": (F.asc, "tracks", F.desc, "artist_name"),
+    "genre_breakdown": (F.desc, "tracks", F.asc, "track_genre"),
+    "market_genre_top": (F.desc, "tracks", F.asc, "chart_market", F.asc, "track_genre"),
+    "release_age_histogram": (F.asc, "bin_start"),
+}
+
+
+def _position(panel: str) -> Column:
+    order = _PANEL_ORDER.get(panel)
+    if not order:
+        return F.lit(None).cast("int")
+    keys = [direction(column) for direction, column in zip(order[::2], order[1::2])]
+    return F.row_number().over(Window.partitionBy().orderBy(*keys))
+
+
+def dashboard_panels(
+    fact: DataFrame,
+    dim: DataFrame,
+    market: str | None = dash.ALL,
+    genre: str | None = dash.ALL,
+    release: str | None = dash.ALL,
+    pattern: str = "",
+) -> dict[str, DataFrame]:
+    """Every dataset the dashboard shows for one filter selection, by name.
 
     Facets come from the unfiltered fact; headline measures and charts from
     the filtered fact (the six charts from one shared aggregation); the
@@ -130,14 +193,10 @@ def dashboard_datasets(
     """
     fact = dash.resolve_columns(fact)
     selected = dash.filter_tracks(fact, market, genre, release)
-    parts = {
+    return {
         "facet_values": dash.facet_values(fact),
         "kpi_summary": dash.kpi_summary(selected),
         **dash.chart_panels(selected),
         "track_list": dash.search_tracks(selected, pattern),
         "artists": dash.filter_artists(dim, market),
     }
-    return _stack([
-        df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
-        for name, df in parts.items()
-    ])

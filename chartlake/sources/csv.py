@@ -5,9 +5,9 @@ NULL and ``''`` are both written as an empty field; ages are written with a
 decimal point (``175.0``).  Texts such as ``NA``, ``None`` and ``null`` are
 real titles and stay text.
 
-Two entry points: :func:`read_mart_csv_lines` parses exports that were
-landed one row per text line (file id, line number, line), and
-:func:`read_mart_csv_files` reads export files directly.
+:func:`read_mart_csv_lines` parses exports that were landed one row per text
+line (file id, line number, line), and :func:`read_mart_csv_files` reads export
+files directly.  :func:`export_csv` writes such exports.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import parse_timestamp
 from chartlake.schemas import FACT_COLUMNS, TRACK_FACTS
+from chartlake.sources.tables import commit, new_version, version_path
 
 # Every field is first read as text so that typing rules are ours, not the
 # CSV reader's: ages like 175.0 become int and empty fields NULL.
@@ -60,3 +61,25 @@ def read_mart_csv_files(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return raw.select(*_typed(raw))
+
+
+_EXPORT_OPTIONS = {
+    **_CSV_OPTIONS, "header": "true", "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def export_csv(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as CSV files with a header below ``root/name``, and return
+    the rows as read back from them.
+
+    Every export gets a new version folder and then its commit marker.  Rows come
+    back as they were, except that ``''`` is NULL.  Values may hold line
+    breaks, so a file is read by one task; the export has a file for each partition.
+    """
+    folder, version = f"{root.rstrip('/')}/{name}", new_version()
+    path = version_path(folder, version)
+    df.write.options(**_EXPORT_OPTIONS).csv(path)
+    commit(df.sparkSession, folder, version)
+    return df.sparkSession.read.options(**_EXPORT_OPTIONS, multiLine="true").schema(df.schema).csv(path)

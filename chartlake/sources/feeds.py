@@ -215,14 +215,30 @@ def valid_documents(docs: DataFrame) -> DataFrame:
     by ``run_id``, and the first-seen windows that follow reuse that
     partitioning.
     """
+    return _distinct_documents(docs).where(~F.col("run_invalid")).drop("run_invalid", "reason")
+
+
+def _distinct_documents(docs: DataFrame) -> DataFrame:
     keep = [c for c in docs.columns if c not in ("run_id", "doc_id")]
     distinct_docs = docs.groupBy("run_id", "doc_id").agg(*[F.first(c).alias(c) for c in keep])
-    run = Window.partitionBy("run_id")
-    return (
-        distinct_docs.withColumn("run_invalid", F.max(F.col("reason").isNotNull()).over(run))
-        .where(~F.col("run_invalid"))
-        .drop("run_invalid", "reason")
-    )
+    return distinct_docs.withColumn("run_invalid", F.max(F.col("reason").isNotNull()).over(Window.partitionBy("run_id")))
+
+
+def rejected_entries(feeds: DataFrame) -> DataFrame:
+    """The entries of every run that has an invalid document, with their own verdict.
+
+    Columns as :func:`feed_entries`, and ``reason``: NULL for an entry that is usable by itself.
+    A document without readable entries gives one row with a NULL ``position``
+    and the document's reason.
+    """
+    docs = _distinct_documents(feed_documents(feeds).select(*_ENTRY_SOURCE)).where("run_invalid")
+    whole = F.col("reason").isin("unparseable", "no_entry_array")
+    rows = docs.select(
+        "doc_id", "run_id", "feed_order", "chart_market", "extracted_at", F.when(whole, F.col("reason")).alias("whole"),
+        F.posexplode_outer(F.when(~F.coalesce(whole, F.lit(False)), F.col("entries"))).alias("position", "e"),
+    ).where("position IS NOT NULL OR whole IS NOT NULL")
+    reason = F.coalesce("whole", F.when(~F.col("e.required_ok"), "missing_required").when(F.col("e.bad_price"), "bad_price"))
+    return rows.select(*_entry_fields(), reason.alias("reason"))
 
 
 def feed_entries(feeds: DataFrame, keep_empty_documents: bool = False) -> DataFrame:
@@ -239,17 +255,23 @@ def feed_entries(feeds: DataFrame, keep_empty_documents: bool = False) -> DataFr
 
 def entries_of_valid_runs(docs: DataFrame, keep_empty_documents: bool = False) -> DataFrame:
     """:func:`feed_entries` over already parsed documents."""
-    docs = valid_documents(docs.select(
-        "doc_id", "run_id", "feed_order", "chart_market", "extracted_at", "entries", "reason"
-    ))
+    docs = valid_documents(docs.select(*_ENTRY_SOURCE))
     explode = F.posexplode_outer if keep_empty_documents else F.posexplode
     rows = docs.select(
         "doc_id", "run_id", "feed_order", "chart_market", "extracted_at",
         explode("entries").alias("position", "e"),
     )
+    return rows.select(*_entry_fields())
+
+
+_ENTRY_SOURCE = ("doc_id", "run_id", "feed_order", "chart_market", "extracted_at", "entries", "reason")
+
+
+def _entry_fields() -> list[str | Column]:
+    """The columns of :func:`feed_entries` from a document's columns, ``position`` and the entry ``e``."""
     e = F.col("e")
     amount = e["amount"]
-    return rows.select(
+    return [
         "doc_id", "run_id", "feed_order", "position", "chart_market", "extracted_at",
         e["track_id"].alias("track_id"),
         e["track_name"].alias("track_name"),
@@ -258,4 +280,4 @@ def entries_of_valid_runs(docs: DataFrame, keep_empty_documents: bool = False) -
         e["genre"].alias("genre"),
         F.substring(F.coalesce(e["release_label"], F.lit("")), 1, 10).alias("release_date"),
         F.coalesce(F.nullif(amount, F.lit("")).try_cast("double"), F.lit(0.0)).alias("price"),
-    )
+    ]

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 #: The split pattern of the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text that are split before their new pieces are encoded.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
+#: Texts whose tokens are returned together.
+ROWS = 500
 #: Encoded pieces that a task keeps.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 100_000
 #: Pieces of more bytes are merged one by one with a heap: a matrix row takes the square of its length.
 MATRIX_BYTES = 256
+#: Cells of one matrix; more pieces of a length are merged in turn.
+MATRIX_CELLS = 250_000
 
 _NONE = np.iinfo(np.int32).max
 
@@ -40,8 +44,10 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
         for batch in batches:
-            ids = encoder.encode(text.as_py() or "" for text in batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(ids)], ["doc_id", "token_ids"])
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                ids = encoder.encode(text.as_py() or "" for text in part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(ids)], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
 
@@ -117,7 +123,7 @@ class Encoder:
         self.ranks, self.pairs = ranks, PairTable(ranks)
         self.singles = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -134,9 +140,9 @@ class Encoder:
         if len(self.known) > KEPT_PIECES:
             self.known = {}
         new = [piece for piece in set().union(*texts) if piece not in self.known]
-        self.known.update(zip(new, self.merge([piece.encode("utf-8") for piece in new])))
-        empty = [np.empty(0, np.int32)]
-        return [np.concatenate(list(map(self.known.__getitem__, pieces)) or empty) for pieces in texts]
+        # Kept as bytes: an array object for each piece would take several times the memory.
+        self.known.update(zip(new, [ids.tobytes() for ids in self.merge([piece.encode("utf-8") for piece in new])]))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in texts]
 
     def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Token ids of each piece."""
@@ -149,15 +155,21 @@ class Encoder:
                 ids[i] = self._merge_long(piece)
             else:
                 buckets.setdefault((len(piece) - 1).bit_length(), []).append(i)
-        for rows in buckets.values():
-            width = max(len(pieces[i]) for i in rows)
-            padded = np.frombuffer(b"".join(pieces[i].ljust(width, b"\0") for i in rows), np.uint8).reshape(-1, width)
-            lengths = np.array([len(pieces[i]) for i in rows])
-            matrix = np.where(np.arange(width) < lengths[:, None], self.singles[padded], np.int32(-1))
-            for i, merged in zip(rows, self._merge_rows(matrix)):
-                ids[i] = merged
+        for bits, bucket in buckets.items():
+            size = max(MATRIX_CELLS >> bits, 1)
+            for start in range(0, len(bucket), size):
+                self._merge_bucket(pieces, bucket[start : start + size], ids)
         return ids
 
+    def _merge_bucket(self, pieces: list[bytes], rows: list[int], ids: list[np.ndarray]) -> None:
+        """Sets ``ids`` of the pieces at ``rows``, which are of similar length."""
+        width = max(len(pieces[i]) for i in rows)
+        padded = np.frombuffer(b"".join(pieces[i].ljust(width, b"\0") for i in rows), np.uint8).reshape(-1, width)
+        lengths = np.array([len(pieces[i]) for i in rows])
+        matrix = np.where(np.arange(width) < lengths[:, None], self.singles[padded], np.int32(-1))
+        for i, merged in zip(rows, self._merge_rows(matrix)):
+            ids[i] = merged
+
     def _merge_rows(self, ids: np.ndarray) -> list[np.ndarray]:
         """Each round merges one pair of every row, closes the gap and sets finished rows aside."""
         done: list[np.ndarray] = [None] * len(ids)

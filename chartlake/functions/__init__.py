@@ -5,8 +5,6 @@ from chartlake.functions.columns import (
     PRICE_TIERS,
     RELEASE_CATEGORIES,
     days_since_release,
-    exact_mean,
-    exact_sum,
     market_from_url,
     normalise_text,
     parse_timestamp,
@@ -22,8 +20,6 @@ __all__ = [
     "PRICE_TIERS",
     "RELEASE_CATEGORIES",
     "days_since_release",
-    "exact_mean",
-    "exact_sum",
     "market_from_url",
     "normalise_text",
     "parse_timestamp",

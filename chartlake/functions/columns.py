@@ -93,23 +93,6 @@ def price_tier(price: Column | str) -> Column:
     )
 
 
-# Prices are summed as exact decimals so that a mean does not depend on the
-# order in which rows reach the aggregation (a running double sum does).
-EXACT_SUM_TYPE = "decimal(38,10)"
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Aggregate: the exact sum of a double column, as a decimal."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE))
-
-
-def exact_mean(total: Column, count: Column) -> Column:
-    """The mean from an exact decimal ``total`` and a ``count``, rounded once
-    to double; NULL when the count is 0.  The same rows give the same bits
-    whatever their order or partitioning."""
-    return F.try_divide(total.cast("double"), count)
-
-
 def week_start(ts: Column | str) -> Column:
     """The Monday on or before the date of ``ts``."""
     return F.trunc(_col(ts).cast("date"), "week")

@@ -1,7 +1,7 @@
 SELECT artist_name, chart_market, artist_genre AS genre,
   count(DISTINCT track_id)::BIGINT AS total_tracks_charted,
   count(DISTINCT track_genre)::BIGINT AS genre_diversity,
-  CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / nullif(count(price), 0) AS avg_track_price,
+  avg(price) AS avg_track_price,
   min(release_date) AS earliest_release,
   max(release_date) AS latest_release,
   count(*) FILTER (WHERE release_category = 'new_release')::BIGINT AS new_release_count,

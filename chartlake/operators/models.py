@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import (
     days_since_release,
-    exact_mean,
-    exact_sum,
     parse_timestamp,
     price_tier,
     release_category,
@@ -163,7 +161,7 @@ def artist_summary(fact: DataFrame) -> DataFrame:
     """
     keys = ["artist_name", "chart_market", "artist_genre"]
     per_track = fact.groupBy(*keys, "track_id", "track_genre", "release_date").agg(
-        exact_sum("price").alias("price_sum"),
+        F.sum("price").alias("price_sum"),
         F.count("price").alias("price_n"),
         F.count_if(F.col("release_category") == "new_release").alias("new_n"),
         F.count_if(F.col("release_category") == "catalogue").alias("catalogue_n"),
@@ -174,7 +172,7 @@ def artist_summary(fact: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("track_id").alias("total_tracks_charted"),
             F.count_distinct("track_genre").alias("genre_diversity"),
-            exact_mean(F.sum("price_sum"), F.sum("price_n")).alias("avg_track_price"),
+            F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_track_price"),
             F.min("release_date").alias("earliest_release"),
             F.max("release_date").alias("latest_release"),
             F.sum("new_n").alias("new_release_count"),

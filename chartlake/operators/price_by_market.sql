@@ -1,3 +1,3 @@
 SELECT chart_market, price_tier, count(*)::BIGINT AS track_rows, count(price)::BIGINT AS priced_rows,
-       CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / nullif(count(price), 0) AS avg_price, min(price) AS min_price, max(price) AS max_price
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
 FROM track_facts GROUP BY chart_market, price_tier

@@ -50,9 +50,9 @@ _FEED_DDL = (
     ">>>, _corrupt_record string"
 )
 
-# A price amount is accepted when absent, null, empty or a plain decimal:
-# optional sign, digits, and optionally a point followed by digits.
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A price amount is accepted when absent, null, empty or a plain decimal: an
+# optional sign and digits, with at most one point before, between or after them.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Options of a strict JSON reader.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

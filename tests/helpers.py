@@ -25,8 +25,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def norm_value(v):
     if isinstance(v, float):
-        # Exact: means are computed from exact sums, so both engines agree
-        # to the last bit.
         return "nan" if math.isnan(v) else v
     if isinstance(v, Decimal):
         return round(float(v), 9)
@@ -35,6 +33,13 @@ def norm_value(v):
     return v
 
 
+def same_value(a, b) -> bool:
+    """Equal, or floats that differ only by the order in which they were summed."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12)
+    return a == b
+
+
 def norm_rows(rows) -> list[tuple]:
     return [tuple(norm_value(v) for v in r) for r in rows]
 
@@ -57,4 +62,4 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
         expected = sorted(expected, key=sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for i, (a, e) in enumerate(zip(actual, expected)):
-        assert a == e, f"row {i}: {a} != {e}"
+        assert len(a) == len(e) and all(map(same_value, a, e)), f"row {i}: {a} != {e}"

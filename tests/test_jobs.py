@@ -12,6 +12,7 @@ from chartlake.operators.models import hot_keys
 from chartlake.plans import jobs
 from chartlake.schemas import FACT_COLUMNS, TRACK_FACTS
 from chartlake.sources.csv import export_csv
+from chartlake.sources.feeds import feed_entries, validate_chart_feeds
 from chartlake.sources.tables import read_table
 from tests.builders import LOADED, doc, entry, feeds_df, raw_track, raw_tracks_df
 
@@ -98,3 +99,19 @@ def test_hot_keys_start_no_job(spark):
     hot = hot_keys(tracks, ["artist_name", "chart_market"], 0.4)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("hot-keys")
     assert _rows(hot, "artist_name", "chart_market") == [("Ada", "us")]
+
+
+def test_plain_decimals_are_prices_and_other_texts_reject_the_run(spark):
+    good = {"1.": 1.0, ".5": 0.5, "-1.": -1.0, "+.5": 0.5, "+2.25": 2.25, "": 0.0}
+    bad = (".", "+", "1e5", "1,29", "1.2.3", " 1", "0x1")
+    prices = [*good, *bad]
+    feeds = feeds_df(spark, [doc(i, i, 0, "us", [entry(str(i), "Song", "Ada", price=p)]) for i, p in enumerate(prices)])
+    assert {prices[r.doc_id]: r.price for r in feed_entries(feeds).collect()} == good
+    assert {prices[r.doc_id]: r.reason for r in validate_chart_feeds(feeds).collect()} == dict.fromkeys(bad, "bad_price")
+
+
+def test_refresh_takes_very_large_prices(spark, scratch):
+    large = "1" + "0" * 30
+    feeds = feeds_df(spark, [doc(1, 1, 0, "us", [entry("1", "Song", "Ada", price=large), entry("2", "Other", "Ada", price="0")])])
+    jobs.weekly_refresh(feeds, scratch, LOADED)
+    assert [r.avg_track_price for r in read_table(spark, scratch, "dim_artists").collect()] == [5e29]

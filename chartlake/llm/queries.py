@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import (byte_bpe, decontaminate, jaccard_join, language_id, secret_scan, toxicity, url_rules, warc,
-                           word_pieces)
+from chartlake.llm import (byte_bpe, decontaminate, fill_in_middle, jaccard_join, language_id, license_scan, secret_scan, toxicity,
+                           url_rules, warc, word_pieces)
 from chartlake.llm.staging import held_out, new_folder
 from chartlake.sources.tables import scan_table
 
@@ -84,3 +84,24 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the URL of every page is allowed or blocked, and by which rule."""
     return url_rules.judge_urls(scan_table(spark, tables, "pages"))
+
+
+def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that every document names or is under, and the places of the listed phrases."""
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    listed = F.filter("detections", lambda d: d["listed"])
+    starts = F.transform(listed, lambda d: d["start"])
+    found = license_scan.find_licenses(scan_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_words", F.size(listed).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(listed).alias("base_labels"),
+                        labels(F.col("detections")).alias("labels"), "score")
+
+
+def cut_fill_in_middle(spark: SparkSession, tables: str) -> DataFrame:
+    """Fill-in-the-middle samples of every document, cut between lines, as hashes of the sample and of the text made from it again."""
+    cut = fill_in_middle.samples(scan_table(spark, tables, "documents"))
+    return cut.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2(F.col("sample").cast("binary"), 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored("sample", "form").cast("binary"), 256).alias("restored_sha256"))

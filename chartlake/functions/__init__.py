@@ -6,6 +6,7 @@ from chartlake.functions.columns import (
     RELEASE_CATEGORIES,
     days_since_release,
     market_from_url,
+    micros,
     normalise_text,
     parse_timestamp,
     price_tier,
@@ -21,6 +22,7 @@ __all__ = [
     "RELEASE_CATEGORIES",
     "days_since_release",
     "market_from_url",
+    "micros",
     "normalise_text",
     "parse_timestamp",
     "price_tier",

@@ -43,6 +43,11 @@ def parse_timestamp(c: Column | str) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
 def timestamp_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal for a naive ``datetime``, built from its ISO
     text so that neither the Python nor the session time zone shifts it."""

@@ -19,14 +19,16 @@ rerun over the same input writes identical tables.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions import timestamp_literal
 from chartlake.operators import audits, changes, dashboard, ingest, models, quality
-from chartlake.plans import jobs
+from chartlake.plans import incremental, jobs
 from chartlake.session import job_dir
 from chartlake.sources import csv as csv_source
 from chartlake.sources import feeds as feed_source
@@ -344,6 +346,29 @@ def refresh_dashboard(spark: SparkSession, root: str, loaded_at: datetime | None
     return jobs.refresh_dashboard(feeds, _marts(spark, root), loaded_at or newest_landing(feeds))
 
 
+def _new_dir(spark: SparkSession, job: str, root: str) -> str:
+    """A folder of its own for a job whose tables start out empty."""
+    return f"{job_dir(spark, job, root)}/{uuid.uuid4().hex}"
+
+
+def incremental_refresh(spark: SparkSession, root: str, since: datetime = datetime(2025, 9, 18), loaded_at: datetime | None = None) -> DataFrame:
+    """Refreshes tables built from the feeds landed before ``since`` with all others; returns the artist dimension's changes."""
+    feeds = _t(spark, root, "chart_feeds")
+    target, loaded_at = _new_dir(spark, "incremental_refresh", root), loaded_at or newest_landing(feeds)
+    incremental.incremental_refresh(feeds.where(F.col("landed_at") < timestamp_literal(since)), target, loaded_at)
+    return incremental.incremental_refresh(feeds, target, loaded_at)
+
+
+def upsert_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the raw loads year by year into a stored table with one current row per track and market."""
+    raw, target = _t(spark, root, "raw_tracks"), _new_dir(spark, "upsert_tracks", root)
+    year = F.year("loaded_at")
+    tracks = incremental.merge_tracks(raw.limit(0), target)
+    for (loaded_in,) in raw.select(year).distinct().orderBy(year).collect():
+        tracks = incremental.merge_tracks(raw.where(year == loaded_in), target)
+    return tracks
+
+
 def salvage_rejected_runs(spark: SparkSession, root: str) -> DataFrame:
     """Raw track rows from the usable entries of rejected runs; the rest is quarantined with reasons."""
     return jobs.salvage_rejected_runs(_t(spark, root, "chart_feeds"), job_dir(spark, "salvage_rejected_runs", root))

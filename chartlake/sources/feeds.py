@@ -231,7 +231,7 @@ def rejected_entries(feeds: DataFrame) -> DataFrame:
     A document without readable entries gives one row with a NULL ``position``
     and the document's reason.
     """
-    docs = _distinct_documents(feed_documents(feeds).select(*_ENTRY_SOURCE)).where("run_invalid")
+    docs = _distinct_documents(feed_documents(feeds).select(*ENTRY_SOURCE)).where("run_invalid")
     whole = F.col("reason").isin("unparseable", "no_entry_array")
     rows = docs.select(
         "doc_id", "run_id", "feed_order", "chart_market", "extracted_at", F.when(whole, F.col("reason")).alias("whole"),
@@ -255,7 +255,7 @@ def feed_entries(feeds: DataFrame, keep_empty_documents: bool = False) -> DataFr
 
 def entries_of_valid_runs(docs: DataFrame, keep_empty_documents: bool = False) -> DataFrame:
     """:func:`feed_entries` over already parsed documents."""
-    docs = valid_documents(docs.select(*_ENTRY_SOURCE))
+    docs = valid_documents(docs.select(*ENTRY_SOURCE))
     explode = F.posexplode_outer if keep_empty_documents else F.posexplode
     rows = docs.select(
         "doc_id", "run_id", "feed_order", "chart_market", "extracted_at",
@@ -264,7 +264,8 @@ def entries_of_valid_runs(docs: DataFrame, keep_empty_documents: bool = False) -
     return rows.select(*_entry_fields())
 
 
-_ENTRY_SOURCE = ("doc_id", "run_id", "feed_order", "chart_market", "extracted_at", "entries", "reason")
+#: The columns of :func:`feed_documents` that a run's entries are made from.
+ENTRY_SOURCE = ("doc_id", "run_id", "feed_order", "chart_market", "extracted_at", "entries", "reason")
 
 
 def _entry_fields() -> list[str | Column]:

@@ -14,17 +14,13 @@ rows again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.functions import parse_timestamp, trim_spaces
+from chartlake.functions import micros, parse_timestamp, trim_spaces
 from chartlake.sources.tables import commit, current_version, new_version, version_path
 
-def _micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
 
 def market_day_counts(raw_tracks: DataFrame) -> DataFrame:
     """Rows per market (NULL its own group) and extraction day."""
@@ -50,8 +46,8 @@ def latest_artist_genre(raw_artists: DataFrame) -> DataFrame:
         "loaded_at",
     )
     best = F.min(F.struct(
-        (-_micros(F.col("loaded_at"))).alias("k1"),
-        (-_micros(F.col("extracted_at"))).alias("k2"),
+        (-micros("loaded_at")).alias("k1"),
+        (-micros("extracted_at")).alias("k2"),
         F.col("genre").isNull().alias("k3"),
         F.col("genre").alias("genre"),
         F.col("extracted_at").alias("extracted_at"),

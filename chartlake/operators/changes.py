@@ -31,10 +31,9 @@ def chart_turnover(fact: DataFrame) -> DataFrame:
         "chart_market", "loaded_at", "previous_loaded_at", "tracks", "entered", "exited")
 
 
-def chart_rank_history(entries_with_empty_docs: DataFrame) -> DataFrame:
-    """Each charted track's rank, with its rank in the market's chart before, its best rank and its charts so far.
+def numbered_charts(entries_with_empty_docs: DataFrame) -> DataFrame:
+    """``doc_id, chart_market, number``: the place of each chart in its market's order, from 1.
 
-    Expects ``feed_entries(..., keep_empty_documents=True)``: a document without entries is a chart too.
     Charts are numbered within their day first and then across days, so no task orders a whole market.
     """
     entries = entries_with_empty_docs.withColumn("chart_date", parse_timestamp("extracted_at"))
@@ -43,12 +42,24 @@ def chart_rank_history(entries_with_empty_docs: DataFrame) -> DataFrame:
     before = Window.partitionBy("chart_market").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(F.col("chart_market").alias("m"), F.col("day").alias("d"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     in_day = Window.partitionBy("chart_market", "day").orderBy("chart_date", "doc_id")
-    numbers = charts.withColumn("number", F.row_number().over(in_day)).join(
+    return charts.withColumn("number", F.row_number().over(in_day)).join(
         days, F.col("chart_market").eqNullSafe(F.col("m")) & F.col("day").eqNullSafe(F.col("d"))
-    ).select("doc_id", (F.col("offset") + F.col("number")).alias("number"))
+    ).select("doc_id", "chart_market", (F.col("offset") + F.col("number")).alias("number"))
+
+
+def _ranks(entries_with_empty_docs: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each charted track's best rank in each chart, with the chart's number."""
+    return entries_with_empty_docs.where("track_id IS NOT NULL").groupBy(
+        "doc_id", "track_id", "chart_market", parse_timestamp("extracted_at").alias("chart_date")
+    ).agg((F.min("position") + 1).alias("rank")).join(charts.select("doc_id", "number"), "doc_id")
 
-    ranks = entries.where("track_id IS NOT NULL").groupBy("doc_id", "track_id", "chart_market", "chart_date").agg(
-        (F.min("position") + 1).alias("rank")).join(numbers, "doc_id")
+
+def chart_rank_history(entries_with_empty_docs: DataFrame) -> DataFrame:
+    """Each charted track's rank, with its rank in the market's chart before, its best rank and its charts so far.
+
+    Expects ``feed_entries(..., keep_empty_documents=True)``: a document without entries is a chart too.
+    """
+    ranks = _ranks(entries_with_empty_docs, numbered_charts(entries_with_empty_docs))
     of_track = Window.partitionBy("chart_market", "track_id").orderBy("number")
     so_far = of_track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranks.select(
@@ -57,6 +68,38 @@ def chart_rank_history(entries_with_empty_docs: DataFrame) -> DataFrame:
         F.min("rank").over(so_far).alias("peak_rank"), F.count("*").over(so_far).alias("charts"))
 
 
+def chart_spells(entries_with_empty_docs: DataFrame) -> DataFrame:
+    """Each track's uninterrupted stays in a market's chart, numbered from 1, with start, end, length and best rank.
+
+    Expects the entries that :func:`chart_rank_history` does; an empty chart ends every stay.  While a track stays, the number
+    of the chart and the count of the track's charts grow together, so their difference names the stay.
+    """
+    charts = numbered_charts(entries_with_empty_docs)
+    of_track = Window.partitionBy("chart_market", "track_id").orderBy("number")
+    stays = _ranks(entries_with_empty_docs, charts).withColumn("stay", F.col("number") - F.row_number().over(of_track))
+    spells = stays.groupBy("chart_market", "track_id", "stay").agg(
+        F.min("chart_date").alias("first_chart"), F.max("chart_date").alias("last_chart"), F.count("*").alias("charts"),
+        F.min("rank").alias("peak_rank"), F.max("number").alias("end"))
+    latest = charts.groupBy(F.col("chart_market").alias("m")).agg(F.max("number").alias("latest"))
+    return spells.join(latest, F.col("chart_market").eqNullSafe(F.col("m"))).select(
+        "chart_market", "track_id", F.row_number().over(Window.partitionBy("chart_market", "track_id").orderBy("stay")).alias("spell"),
+        "first_chart", "last_chart", "charts", "peak_rank", (F.col("end") == F.col("latest")).alias("ongoing"))
+
+
+def market_lead_times(entries: DataFrame) -> DataFrame:
+    """For each ordered pair of markets, the tracks that ``leader`` charted on an earlier day than ``follower``, and the median lead.
+
+    Pairs are formed within a track, over its few markets, and counted per number of days before the median is taken.
+    """
+    debuts = entries.where("track_id IS NOT NULL AND chart_market IS NOT NULL").groupBy("track_id", "chart_market").agg(
+        F.min(F.to_date(parse_timestamp("extracted_at"))).alias("day"))
+    markets = debuts.groupBy("track_id").agg(F.collect_list(F.struct("chart_market", "day")).alias("markets"))
+    pairs = F.flatten(F.transform("markets", lambda a: F.transform(F.filter("markets", lambda b: b["day"] > a["day"]), lambda b: F.struct(
+        a["chart_market"].alias("leader"), b["chart_market"].alias("follower"), F.datediff(b["day"], a["day"]).alias("days")))))
+    leads = markets.select(F.inline(pairs)).groupBy("leader", "follower", "days").agg(F.count("*").alias("n"))
+    return leads.groupBy("leader", "follower").agg(F.sum("n").alias("tracks"), F.percentile("days", 0.5, F.col("n")).alias("median_days"))
+
+
 def artist_genre_drift(raw_artists: DataFrame) -> DataFrame:
     """Artists whose genre differs from that in the latest earlier load that has them.
 

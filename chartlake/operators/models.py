@@ -15,7 +15,7 @@ artist holding a large share of the tracks is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions import (
@@ -146,6 +146,31 @@ def fct_track_performance(
     )
 
 
+def artist_genre_as_of(stg_tracks_df: DataFrame, raw_artists: DataFrame) -> DataFrame:
+    """Staged tracks with the genre that their artist had on the day of the chart.
+
+    It comes from the artist's latest raw row in that market, extracted on that day or before, whenever it was loaded.
+    Ties go to the first genre by name, NULL last.  NULL markets never match.
+
+    Chart days and artist rows are reduced to one row per artist, market and day, stacked, and read in order: the
+    last artist row seen gives the genre.  So a group holds days, not rows, however often an artist charts.
+    """
+    keys = ["artist_name", "chart_market", "day"]
+    tracks = stg_tracks_df.withColumn("day", F.to_date("extracted_at"))
+    known = first_per_key(
+        raw_artists.where("artist_name IS NOT NULL AND chart_market IS NOT NULL").select(
+            trim_spaces("artist_name").alias("artist_name"), "chart_market", F.to_date(parse_timestamp("extracted_at")).alias("day"),
+            parse_timestamp("extracted_at").alias("extracted_at"), trim_spaces("genre").alias("genre")),
+        keys, [F.desc("extracted_at"), F.asc_nulls_last("genre")]).select(*keys, F.struct("genre").alias("known"))
+    asked = tracks.where("chart_market IS NOT NULL").select(*keys).distinct()
+    so_far = Window.partitionBy("artist_name", "chart_market").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    genres = asked.unionByName(known, allowMissingColumns=True).select(
+        *keys, F.last("known", ignorenulls=True).over(so_far)["genre"].alias("artist_genre"), F.col("known").isNull().alias("asked"))
+    return salted_left_join(tracks, genres.where("asked").drop("asked"), keys).select(
+        "track_id", "track_name", "artist_name", "chart_market", F.col("genre").alias("track_genre"), "artist_genre",
+        F.col("extracted_at").alias("chart_date"), "loaded_at")
+
+
 def artist_summary(fact: DataFrame) -> DataFrame:
     """Per artist, market and artist genre (NULLs form groups): distinct
     tracks, distinct track genres, mean price, first and last release date

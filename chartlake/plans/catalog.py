@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import timestamp_literal
-from chartlake.operators import audits, changes, dashboard, ingest, models, quality
+from chartlake.operators import artists, audits, changes, dashboard, ingest, models, quality
 from chartlake.plans import incremental, jobs
 from chartlake.session import job_dir
 from chartlake.sources import csv as csv_source
@@ -251,6 +251,11 @@ def stg_artists(spark: SparkSession, root: str) -> DataFrame:
     return materialize_view(models.stg_artists(_t(spark, root, "raw_artists")), "stg_artists")
 
 
+def artist_genre_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Staged tracks with the genre that their artist had when the chart was taken."""
+    return models.artist_genre_as_of(models.stg_tracks(_t(spark, root, "raw_tracks")), _t(spark, root, "raw_artists"))
+
+
 def _build(spark: SparkSession, root: str, job: str) -> jobs.ModelSet:
     return jobs.build_models(_t(spark, root, "raw_tracks"), _t(spark, root, "raw_artists"), job_dir(spark, job, root))
 
@@ -374,12 +379,26 @@ def salvage_rejected_runs(spark: SparkSession, root: str) -> DataFrame:
     return jobs.salvage_rejected_runs(_t(spark, root, "chart_feeds"), job_dir(spark, "salvage_rejected_runs", root))
 
 
-def chart_rank_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per chart and track: rank, rank in the market's chart before, best rank and number of charts so far."""
+def _chart_entries(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The charts' entries, written once: charts are numbered and ranks compared from one parse of the feeds."""
     entries = feed_source.feed_entries(_t(spark, root, "chart_feeds"), keep_empty_documents=True).select(
         "doc_id", "chart_market", "extracted_at", "position", "track_id")
-    # Charts are numbered and ranks compared from one parse of the feeds.
-    return changes.chart_rank_history(replace_table(entries, job_dir(spark, "chart_rank_history", root), "chart_entries"))
+    return replace_table(entries, job_dir(spark, job, root), "chart_entries")
+
+
+def chart_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per chart and track: rank, rank in the market's chart before, best rank and number of charts so far."""
+    return changes.chart_rank_history(_chart_entries(spark, root, "chart_rank_history"))
+
+
+def chart_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each track's uninterrupted stays in a market's chart, with start, end, length and best rank."""
+    return changes.chart_spells(_chart_entries(spark, root, "chart_spells"))
+
+
+def market_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of markets: the tracks that one charted before the other, and by how many days."""
+    return changes.market_lead_times(feed_source.feed_entries(_t(spark, root, "chart_feeds")))
 
 
 def test_model_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -417,3 +436,19 @@ def artist_genre_drift(spark: SparkSession, root: str) -> DataFrame:
 def market_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per pair of markets: their tracks, the tracks they share and their similarity."""
     return changes.market_overlap(feed_source.feed_entries(_t(spark, root, "chart_feeds")))
+
+
+def returning_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and week: about how many artists charted in the past year, and how many of them in the year before."""
+    weeks = artists.artist_week_sketches(_t(spark, root, "track_facts"))
+    return artists.returning_artists(replace_table(weeks, job_dir(spark, "returning_artists", root), "artist_weeks"))
+
+
+def artist_spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Artists that the feeds spell in several ways, with the main spelling and the rows of each."""
+    return artists.artist_spelling_groups(_t(spark, root, "raw_artists"), job_dir(spark, "artist_spelling_groups", root))
+
+
+def artist_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """Artists' scores by who features them in song titles."""
+    return artists.artist_centrality(_t(spark, root, "track_facts"), job_dir(spark, "artist_centrality", root))

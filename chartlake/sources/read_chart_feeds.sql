@@ -1,29 +1,4 @@
-WITH docs AS (
-  SELECT DISTINCT doc_id, run_id, feed_order, source_url, extracted_at, landed_at, payload FROM chart_feeds
-), parsed AS (
-  SELECT doc_id, run_id, feed_order, nullif(split_part(source_url, '/', 4), '') AS chart_market,
-         extracted_at, landed_at, payload,
-         json_valid(payload) AS parses,
-         CASE WHEN json_valid(payload) AND json_type(payload, '$.feed.entry') = 'ARRAY'
-              THEN json_extract(payload, '$.feed.entry[*]') END AS entries
-  FROM docs
-), checked AS (
-  SELECT *,
-    CASE
-      WHEN NOT parses THEN 'unparseable'
-      WHEN entries IS NULL THEN 'no_entry_array'
-      WHEN len(list_filter(entries, lambda e: NOT coalesce(
-              json_type(e, '$.id.attributes') = 'OBJECT' AND json_exists(e, '$.id.attributes."im:id"')
-              AND json_type(e, '$."im:name"') = 'OBJECT' AND json_type(e, '$."im:artist"') = 'OBJECT'
-              AND json_type(e, '$.category.attributes') = 'OBJECT' AND json_exists(e, '$.category.attributes.label'),
-            false))) > 0 THEN 'missing_required'
-      WHEN len(list_filter(entries, lambda e: coalesce(
-              json_extract_string(e, '$."im:price".attributes.amount') <> ''
-              AND NOT regexp_full_match(json_extract_string(e, '$."im:price".attributes.amount'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'),
-            false))) > 0 THEN 'bad_price'
-    END AS reason
-  FROM parsed
-)
+-- feed entries
 SELECT doc_id, run_id, feed_order, chart_market, CAST(extracted_at AS TIMESTAMP) AS extracted_at, landed_at,
        CAST(len(entries) AS INTEGER) AS entry_count
 FROM checked

@@ -37,9 +37,11 @@ def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame
     equal for equal texts.  For each of ``others`` there are ``<column>_likeness``, the share of paragraphs that
     it has in common with ``text`` (0 to 1), and ``<column>_changed``, the digests of the
     paragraphs that only one of the two has.  NULL counts as empty, and two texts without paragraphs are alike if they
-    are equal.  Repeated paragraphs count each time.  Other columns and repeated rows stay.
+    are equal.  Repeated paragraphs count each time.  Repeated rows stay, and so do other columns unless
+    one has the name of a result.
     """
-    kept = [f for f in rows.schema.fields if f.name not in (text, *others)]
+    made = {f"{name}_{part}" for name in (text, *others) for part in ("fingerprint", "likeness", "changed")}
+    kept = [f for f in rows.schema.fields if f.name not in {text, *others, *made}]
     schema = StructType(list(kept))
     for name in (text, *others):
         schema = schema.add(f"{name}_fingerprint", "string")

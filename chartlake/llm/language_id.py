@@ -16,6 +16,8 @@ from chartlake.llm.staging import labelled_sample
 BUCKETS, LENGTHS = 1 << 15, (1, 2, 3)
 #: Documents of each language that a model is fitted on at most.
 PER_LANGUAGE = 2000
+#: N-grams that are scored together.
+PART_GRAMS = 200_000
 #: Result for texts without a letter.
 UNDETERMINED = "und"
 
@@ -39,7 +41,7 @@ def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     counts: dict[str, np.ndarray] = {}
-    for row in labelled_sample(docs, labels, per_language).coalesce(8).mapInArrow(_count, "label string, counts binary").collect():
+    for row in labelled_sample(docs, labels, per_language).repartition(8).mapInArrow(_count, "label string, counts binary").collect():
         counts[row.label] = counts.get(row.label, 0) + np.frombuffer(row.counts, np.int64)
     languages = sorted(counts)
     return Model(languages, np.array([counts[x] for x in languages], np.float64).reshape(-1, BUCKETS))
@@ -58,23 +60,37 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, log_prob = shared.value.languages, shared.value.log_prob
         for batch in batches:
-            names, scores = [], []
-            for text in batch.column("text"):
-                grams = _grams(text.as_py())
-                if not len(grams) or not len(languages):
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                total = sum(log_prob[grams[i : i + 100_000]].sum(axis=0, dtype=np.float64) for i in range(0, len(grams), 100_000))
-                share = np.exp((total - total.max()) / np.sqrt(len(grams)))
-                names.append(languages[total.argmax()])
-                scores.append(float(share.max() / share.sum()))
+            names, scores = np.full(batch.num_rows, UNDETERMINED, object), np.zeros(batch.num_rows)
+            texts, start = batch.column("text"), 0
+            while start < batch.num_rows and len(languages):
+                grams, held = [], 0
+                while start + len(grams) < batch.num_rows and held < PART_GRAMS:
+                    grams.append(_grams(texts[start + len(grams)].as_py()))
+                    held += len(grams[-1])
+                sizes = np.array([len(g) for g in grams])
+                told = np.flatnonzero(sizes)
+                if len(told):
+                    total = summed(log_prob, np.concatenate(grams), sizes[told])
+                    share = np.exp((total - total.max(axis=1, keepdims=True)) / np.sqrt(sizes[told, None]))
+                    names[start + told], scores[start + told] = languages[total.argmax(axis=1)], share.max(axis=1) / share.sum(axis=1)
+                start += len(grams)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def summed(log_prob: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each text, the sum of the rows that its n-grams select.  ``grams`` has those of all texts, ``sizes`` how many each has."""
+    total, starts = np.zeros((len(sizes), log_prob.shape[1])), np.cumsum(sizes) - sizes
+    for begin in range(0, len(grams), PART_GRAMS):
+        first = np.searchsorted(starts, begin, "right") - 1
+        last = np.searchsorted(starts, begin + PART_GRAMS)
+        cuts = np.maximum(starts[first:last] - begin, 0)
+        total[first:last] += np.add.reduceat(log_prob[grams[begin : begin + PART_GRAMS]], cuts, axis=0, dtype=np.float64)
+    return total
+
+
 def _grams(text: str | None) -> np.ndarray:
     """Buckets of the n-grams of the lower-case words; none if the text has no letter."""
     letters = _NO_LETTERS.sub(" ", (text or "").lower())

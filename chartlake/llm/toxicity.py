@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.staging import labelled_sample
+from chartlake.llm.staging import held_out, labelled_sample
 
 #: Documents with either label that a model is fitted on at most.
 PER_LABEL = 4000
@@ -51,13 +51,14 @@ class Model:
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Model:
     """A model of ``labels (doc_id, toxic)`` over ``docs (doc_id, text)``.
 
-    Learns from at most ``per_label`` whole texts with either label; rows without a label and held-out documents are
-    left out.  Documents weigh as much as their label has in the whole table.  The
+    Learns from at most ``per_label`` whole texts with either label (0 or 1); rows with another or no label and held-out documents
+    are left out.  Documents weigh as much as their label has in the rest of the table.  The
     sample is reduced to word sets before it reaches the driver.
     """
-    known = labels.select("doc_id", F.col("toxic").alias("label"))
-    totals = {r.label: r["count"] for r in known.where("label IS NOT NULL").groupBy("label").count().collect()}
-    rows = labelled_sample(docs, known, per_label).coalesce(8).mapInArrow(
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(
+        F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    rows = labelled_sample(docs, known, per_label).repartition(8).mapInArrow(
         _word_counts, "label long, docs long, words array<string>, counts array<long>").collect()
     texts, seen = Counter(), {0: Counter(), 1: Counter()}
     for row in rows:

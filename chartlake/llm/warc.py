@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.staging import broadcast_if_small, staged
+from chartlake.operators.models import salted_left_join
 
 #: Payload bytes after which a task starts the next archive.
 ARCHIVE_BYTES = 64_000_000
@@ -41,7 +42,9 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
     digests = digests.where(F.col("bytes") >= min_bytes)
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = staged(digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    # Some payloads, such as the empty page, are very frequent; the join spreads their pages over several tasks.
+    same = salted_left_join(digests, first.select("digest", "refers_to"), ["digest"])
+    revisits = staged(same.where("page_id > refers_to").select("page_id", "refers_to").distinct(), "revisits")
     return pages.select("page_id", "url", "html").join(broadcast_if_small(revisits), "page_id", "left")
 
 
@@ -120,15 +123,26 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
+def inflated(archive) -> Iterator[bytes]:
+    """The contents of a gzip file in pieces of at most ``READ_BYTES``, however well they were compressed."""
+    inflate, data = zlib.decompressobj(_GZIP), archive.read(READ_BYTES)
+    while data or not inflate.eof:
+        piece = inflate.decompress(data, READ_BYTES)
+        yield piece
+        data = inflate.unused_data if inflate.eof else inflate.unconsumed_tail
+        if not data:
+            data = archive.read(READ_BYTES)
+            if not data and (inflate.eof or not piece):
+                return
+        if inflate.eof:
+            inflate = zlib.decompressobj(_GZIP)
+
+
 def records_of(archive) -> Iterator[bytes]:
     """The records of a gzip file of any number of members, inflated piece by piece."""
-    inflate, held, need = zlib.decompressobj(_GZIP), bytearray(), 0
-    while data := archive.read(READ_BYTES):
-        while data:
-            held += inflate.decompress(data)
-            data = inflate.unused_data
-            if inflate.eof:
-                inflate = zlib.decompressobj(_GZIP)
+    held, need = bytearray(), 0
+    for piece in inflated(archive):
+        held += piece
         start = 0
         while len(held) - start >= need and (head := held.find(_END, start)) >= 0:
             fields, _ = _fields(bytes(held[start : head + 4]))

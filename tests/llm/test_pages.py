@@ -45,6 +45,13 @@ def test_archives_of_many_members_are_read_too(monkeypatch):
     assert list(warc.records_of(io.BytesIO(gzip.compress(b"".join(records))))) == records
 
 
+def test_well_compressed_archives_are_inflated_in_pieces(monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 1000)
+    pieces = list(warc.inflated(io.BytesIO(gzip.compress(b"x" * 500_000) + gzip.compress(b"y" * 1500))))
+    assert max(map(len, pieces)) <= 1000 and b"".join(pieces) == b"x" * 500_000 + b"y" * 1500
+    assert list(warc.records_of(io.BytesIO(b""))) == []
+
+
 def test_rules_equal_a_test_of_every_rule(spark):
     rng = random.Random(9)
     hosts = ["example.com", "a.example.COM", "badexample.com", "example.net", "x.net", "net", "b.org", "org", "spam-x.org", "de", ""]

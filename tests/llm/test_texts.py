@@ -103,3 +103,6 @@ def test_comparison_of_versions(spark):
     assert [(r.doc_id, r.source, r.new_likeness, len(r.new_changed)) for r in got] == [
         (1, "x", 0.5, 2), (2, "y", 1.0, 0), (3, "z", 0.0, 0), (3, "z", 0.0, 0)]
     assert [r.old_fingerprint == r.new_fingerprint for r in got] == [False, True, False, False]
+    clash = table.selectExpr("*", "1 AS new_likeness", "'x' AS old_fingerprint")
+    assert sorted(map(tuple, fingerprints.compare_versions(clash, "old", ["new"]).collect())) == sorted(map(tuple, got))
+    assert fingerprints.compare_versions(table.limit(0), "old", ["new"]).collect() == []

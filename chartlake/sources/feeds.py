@@ -144,17 +144,18 @@ def union_market_feeds(frames: Sequence[DataFrame]) -> DataFrame:
     return stacked
 
 
-def feed_documents(feeds: DataFrame) -> DataFrame:
+def feed_documents(feeds: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per landed document row with its parsed entries and verdict.
 
     Columns: doc_id, run_id, feed_order, source_url, chart_market,
     extracted_at (text), landed_at, entries (normalised array, NULL when the
     document has no entry array) and reason (NULL for a valid document).
-    Copies of a document are not removed here.
+    Columns named in ``keep`` follow.  Copies of a document are not removed here.
     """
     parsed = feeds.select(
         "doc_id", "run_id", "feed_order", "source_url", "extracted_at", "landed_at", "payload",
         F.from_json("payload", _FEED_DDL, {"columnNameOfCorruptRecord": "_corrupt_record", **_STRICT}).alias("j"),
+        *[c for c in keep if c != "payload"],
     )
     fast_entries = F.col("j")["feed"]["entry"]
     suspect = F.col("j")["_corrupt_record"].isNotNull() | fast_entries.isNull()
@@ -171,6 +172,7 @@ def feed_documents(feeds: DataFrame) -> DataFrame:
         "extracted_at", "landed_at",
         entries.alias("entries"),
         (whole & (~suspect | exact.isNotNull())).alias("parses"),
+        *keep,
     )
     reason = (
         F.when(~F.col("parses"), F.lit("unparseable"))

@@ -17,19 +17,19 @@ linked documents:
    sets, unless their documents are already connected.
 
 No step lists all pairs of a group: tasks report one link per document.  Shards
-and candidate groups above a fixed size are cut into blocks, and each pair of
-blocks is a task of its own.
+and candidate groups above a fixed size are cut into blocks.  Documents are linked within their block first, and
+then only what is still apart is compared across blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.components import connected_components
@@ -85,23 +85,20 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
              .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id")))
     nodes = staged(nodes, "nodes")
     node_points = points.join(nodes, ["doc_id", "set_a", "set_b"], "left_semi")
-    shards = _in_blocks(node_points.select(F.explode("keys").alias("shard"), "doc_id", F.lit(1).alias("weight")),
-                        "shard", BLOCK_POINTS)
-    shards = staged(shards, "shards").join(node_points.select("doc_id", "n_shingles", "point"), "doc_id")
-    candidates = connected_components(
-        _by_task(shards).mapInArrow(lambda batches: _candidate_links(batches, percent), "a long, b long"))
-
-    candidates = staged(candidates.join(node_points.select(F.col("doc_id").alias("id"), "n_shingles"), "id"),
-                        "candidates")
-    members = _in_blocks(candidates.select(F.col("component").alias("shard"), F.col("id").alias("doc_id"),
-                                           F.col("n_shingles").alias("weight")), "shard", BLOCK_SHINGLES)
-    members = staged(members, "members")
-    texts = (docs.select(F.col("doc_id").cast("long"), "text")
-             .join(broadcast_if_small(candidates.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi"))
-    sets = texts.mapInArrow(lambda batches: _sets(batches, words), "doc_id long, shingles binary")
-    links = _by_task(sets.join(broadcast_if_small(members), "doc_id")).mapInArrow(
-        lambda batches: _verified_links(batches, percent), "a long, b long")
-    groups = connected_components(links)
+    def with_points(tasks: DataFrame) -> DataFrame:
+        return tasks.join(node_points.select("doc_id", "n_shingles", "point"), "doc_id")
+
+    shards = node_points.select(F.explode("keys").alias("shard"), "doc_id", F.lit(1).alias("weight"))
+    candidates = connected_components(_linked(shards, BLOCK_POINTS, with_points, lambda batches: _candidate_links(batches, percent)))
+    members = staged(candidates.join(node_points.select(F.col("doc_id").alias("id"), "n_shingles"), "id").select(
+        F.col("component").alias("shard"), F.col("id").alias("doc_id"), F.col("n_shingles").alias("weight")), "candidates")
+
+    def with_sets(tasks: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(
+            broadcast_if_small(tasks.select("doc_id").distinct()), "doc_id", "left_semi")
+        return texts.mapInArrow(lambda batches: _sets(batches, words), "doc_id long, shingles binary").join(broadcast_if_small(tasks), "doc_id")
+
+    groups = connected_components(_linked(members, BLOCK_SHINGLES, with_sets, lambda batches: _verified_links(batches, percent)))
 
     by_set = nodes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id"))
@@ -109,20 +106,50 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _in_blocks(members: DataFrame, group: str, limit: int) -> DataFrame:
-    """The members of groups of two or more, dealt to tasks.
+def _linked(members: DataFrame, limit: int, attach: Callable[[DataFrame], DataFrame], link: Callable) -> DataFrame:
+    """Links ``(a, b)`` that connect whatever pairs ``link`` finds within the shards of ``members (shard, doc_id, weight)``.
 
-    A group whose weights add up to more than ``limit`` is cut into blocks by document.  Each
-    pair of blocks is a task (``task``); ``block`` tells a row's block where the two differ.
+    ``attach`` adds to the rows of tasks what ``link`` compares.  A shard that weighs more than ``limit`` is cut into blocks, and at first
+    documents are compared only within their block.  In a shard of near copies that connects nearly all.  Then
+    the shard's largest connected part needs no comparisons within itself any more, only with the rest, and the rest with
+    itself.  So the rows of tasks grow in proportion to the shard as long as few of its documents stay apart.
+    """
+    totals = staged(members.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("weight").alias("total")).where("rows > 1")
+                    .select("shard", F.ceil(F.col("total") / limit).cast("int").alias("blocks")), "shards")
+    dealt = staged(members.join(broadcast_if_small(totals), "shard"), "dealt")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    tasks = staged(dealt.select("doc_id", F.xxhash64("shard", own).alias("task"), F.lit(-1).alias("block")), "tasks")
+    links = staged(_by_task(attach(tasks)).mapInArrow(link, "a long, b long"), "links")
+    crowded = dealt.where("blocks > 1")
+    if crowded.isEmpty():
+        return links
+    apart = staged(_apart(crowded.drop("blocks"), connected_components(links), limit), "tasks")
+    return links.union(_by_task(attach(apart)).mapInArrow(link, "a long, b long"))
+
+
+def _apart(members: DataFrame, parts: DataFrame, limit: int) -> DataFrame:
+    """Tasks that compare each shard's largest connected part with the rest, and the rest with itself, in blocks up to ``limit``.
+
+    ``parts`` is ``(id, component)``.  Documents are compared if their ``block`` differs, or all if it is -1.
     """
-    totals = (members.groupBy(group).agg(F.count("*").alias("rows"), F.sum("weight").alias("total"))
-              .where("rows > 1").select(group, F.ceil(F.col("total") / limit).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = members.drop("weight").join(totals, group).select(
-        group, "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return rows.select(
-        "doc_id", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("task"),
-        F.when(F.col("own") == F.col("other"), F.lit(-1)).otherwise(F.col("own")).alias("block"))
+    rows = members.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = rows.groupBy("shard", "component").agg(F.sum("weight").alias("weight"))
+    largest = sizes.groupBy("shard").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("total")).select(
+        "shard", F.col("main.component").alias("main"), F.ceil(F.col("main.weight") / limit).cast("int").alias("main_blocks"),
+        F.ceil((F.col("total") - F.col("main.weight")) / limit).cast("int").alias("rest_blocks")).where("rest_blocks > 0")
+    rows = rows.join(broadcast_if_small(staged(largest, "largest")), "shard").withColumn("in_main", F.col("component") == F.col("main"))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.when(F.col("in_main"), F.col("main_blocks")).otherwise(F.col("rest_blocks"))))
+
+    def each(blocks: str, task: Callable[[Column], Column], block: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda i: F.struct(task(i).alias("task"), block(i).cast("int").alias("block")))
+
+    def among_rest(i: Column) -> Column:
+        return F.xxhash64("shard", F.lit("rest"), F.least("own", i.cast("long")), F.greatest("own", i.cast("long")))
+
+    main = each("rest_blocks", lambda i: F.xxhash64("shard", F.lit("main"), "own", i.cast("long")), lambda i: F.lit(0))
+    rest = F.concat(each("main_blocks", lambda i: F.xxhash64("shard", F.lit("main"), i.cast("long"), "own"), lambda i: F.lit(1)),
+                    each("rest_blocks", among_rest, lambda i: F.when(F.col("own") == i, -1).otherwise(F.col("own"))))
+    return rows.select("doc_id", F.inline(F.when(F.col("in_main"), main).otherwise(rest)))
 
 
 def _by_task(rows: DataFrame) -> DataFrame:

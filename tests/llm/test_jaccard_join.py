@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from chartlake.llm import jaccard_join
 from chartlake.llm.jaccard_join import linked_groups
 
 SCHEMA = "doc_id long, text string"
@@ -63,6 +64,22 @@ def test_large_groups_are_cut_into_blocks_without_losing_links(spark, monkeypatc
     assert got == all_pairs(rows, 3, 90)
 
 
+def test_tasks_of_a_crowded_shard_grow_in_proportion_to_it(spark):
+    """All but five of the documents are connected already, in blocks of ten."""
+    for n in (500, 2000):
+        members = spark.range(n).selectExpr("7L AS shard", "id AS doc_id", "1 AS weight")
+        parts = spark.range(5, n).selectExpr("id", "5L AS component")
+        tasks = jaccard_join._apart(members, parts, 10).collect()
+        assert len(tasks) == (n - 5) + 5 * -(-(n - 5) // 10) + 5
+        held = {}
+        for doc_id, task, block in tasks:
+            held.setdefault(task, []).append((doc_id, block))
+        compared = {frozenset((a, c)) for rows in held.values() for (a, b), (c, d) in combinations(rows, 2) if b != d or b == -1}
+        assert compared >= {frozenset((a, b)) for a in range(5) for b in range(n) if a != b}
+    everything = spark.range(n).selectExpr("id", "0L AS component")
+    assert jaccard_join._apart(members, everything, 10).collect() == []
+
+
 def test_empty_table_null_ids_and_extra_columns(spark):
     assert linked_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     text = "a b c d e f g"

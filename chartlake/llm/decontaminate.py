@@ -14,6 +14,8 @@ The search compares *windows* of a document with windows of each item:
    the item and of an equally long stretch of the document are compared
    exactly.  A shingle weighs as many characters as its words have.
 
+Shorter items are found by their exact sequence of words: every stretch of their length is looked up by its hash.
+
 Everything is built from Spark's own functions.
 """
 
@@ -26,7 +28,7 @@ from chartlake.llm.staging import broadcast_if_small, staged
 
 #: Window lengths in words, the item length from which the second is used, and the step between a document's windows.
 SHORT, LONG, LONG_FROM, STEP = 8, 16, 31, 4
-#: Items with fewer words are too short to tell a leak from a common phrase.
+#: Items with fewer words have no window that is sure to line up; they are searched for word by word.
 MIN_WORDS = SHORT + STEP - 1
 #: Hamming distance up to which every fingerprint is found: one less than there are blocks.
 BLOCKS = 4
@@ -39,11 +41,12 @@ def leaked_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int
     ``docs (doc_id, text)`` and ``items (item_id, text)`` may have further columns.  Words are
     runs of letters and digits in lower case.  ``similarity`` is the weighted Jaccard similarity
     of the sets of shingles of ``words`` words, at least ``percent`` / 100; ``word_start`` counts
-    from 0 and tells the best (then the first) place.  Documents without an
-    item have no row.  NULL and empty texts, and items of fewer than
-    ``MIN_WORDS`` words, match nothing.  Repeated rows give one result.
+    from 0 and tells the best (then the first) place.  Items of fewer than ``MIN_WORDS`` words count only if all their words
+    follow each other, and those of fewer than ``words`` are too short to tell a leak from a common phrase.
+    Documents without an item have no row, nor have those without an id.  NULL and empty texts match nothing.  Repeated rows give one result.
     """
-    tokens = items.select("item_id", _words("text").alias("item")).where(F.size("item") >= MIN_WORDS).distinct()
+    every = items.select("item_id", _words("text").alias("item")).distinct()
+    tokens, short = every.where(F.size("item") >= MIN_WORDS), every.where(F.size("item").between(words, MIN_WORDS - 1))
     index = staged(_item_windows(tokens), "item-windows")
     windows = _document_windows(docs)
     hits = (windows.join(broadcast_if_small(index), "block")
@@ -59,8 +62,23 @@ def leaked_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int
                      _similarity(_shingles("item", words), _shingles("part", words)).alias("similarity")))
     # Filtered after the aggregation: below it, the filter would compute every similarity again.
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("word_start"))).alias("best"))
-    return best.where(F.col("best.similarity") >= percent / 100).select(
+    leaks = best.where(F.col("best.similarity") >= percent / 100).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("word_start"))
+    lengths = [n for (n,) in short.select(F.size("item")).distinct().collect()]
+    return leaks.unionByName(_exact_places(docs, short, lengths)) if lengths else leaks
+
+
+def _exact_places(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The first place of each item whose words follow each other in a document.  ``lengths`` are those of the items."""
+    def stretches(n: int) -> Column:
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(0), F.greatest(F.size("words") - n, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct(at.alias("word_start"), F.xxhash64(F.slice("words", at + 1, n)).alias("hash"), F.lit(n).alias("n")))
+
+    index = staged(items.select("item_id", "item", F.xxhash64("item").alias("hash"), F.size("item").alias("n")), "short-items")
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", _words("text").alias("words"))
+    found = texts.select("doc_id", F.inline(F.concat(*map(stretches, lengths)))).join(broadcast_if_small(index), ["hash", "n"])
+    return found.groupBy("doc_id", "item_id").agg(F.min("word_start").alias("word_start")).select(
+        "doc_id", "item_id", F.lit(1.0).alias("similarity"), "word_start")
 
 
 def _words(text: str) -> Column:

@@ -53,3 +53,11 @@ def test_empty_tables_and_extra_columns(spark):
     items = spark.createDataFrame([], ITEMS + ", doc_id int")
     assert leaked_items(docs, items).collect() == []
     assert leaked_items(docs.limit(0), spark.createDataFrame([(1, "x " * 20)], ITEMS)).collect() == []
+
+
+def test_short_items_count_word_by_word(spark):
+    items = [(1, "Name the largest inner planet"), (2, "which two rivers meet at the old fort"), (3, "four words are few")]
+    docs = [(1, "x. NAME the, largest inner planet! Name the largest inner planet"), (2, "name the largest planet"), (3, "four words are few"),
+            (4, "Which two rivers meet at the old fort?"), (5, "which two rivers meet at the new fort"), (6, None), (None, items[0][1])]
+    rows = leaked_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items * 2, ITEMS)).collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, 1.0, 1), (4, 2, 1.0, 0)]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import timestamp_literal
-from chartlake.operators import artists, audits, changes, dashboard, ingest, models, quality
+from chartlake.operators import artists, audits, changes, dashboard, ingest, models, quality, search_index
 from chartlake.plans import incremental, jobs
 from chartlake.session import job_dir
 from chartlake.sources import csv as csv_source
@@ -126,6 +126,13 @@ def search_tracks(spark: SparkSession, root: str, pattern: str = DEFAULT_SEARCH)
     return dashboard.search_tracks(_t(spark, root, "track_facts"), pattern)
 
 
+def search_track_index(spark: SparkSession, root: str, pattern: str = "blue|love") -> DataFrame:
+    """The same search answered from a trigram index of the songs, which is built first."""
+    fact, target = _t(spark, root, "track_facts"), _new_dir(spark, "search_track_index", root)
+    search_index.build_search_index(fact, target)
+    return search_index.indexed_search(fact, target, pattern)
+
+
 def track_list(spark: SparkSession, root: str) -> DataFrame:
     """The seven display columns of every fact row."""
     return dashboard.track_list(_t(spark, root, "track_facts"))

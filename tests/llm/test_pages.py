@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import random
+import re
 
 from chartlake.llm import url_rules, warc
 from chartlake.llm.staging import new_folder
@@ -66,3 +67,49 @@ def test_rules_equal_a_test_of_every_rule(spark):
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict == rules.get(rule, "block" if "spam" in host else "allow")
     assert url_rules.split_url("HTTP://A.Example:80?x/y") == ("a.example:80", "")
+
+
+def test_lists_of_patterns_equal_a_test_of_every_rule(spark, scratch):
+    rng = random.Random(4)
+    words = [f"{a}{b}" for a in ("ad", "shop", "news", "x", "page") for b in ("", "s", "1", "22", "er")]
+    word = lambda: rng.choice(words)
+    forms = [lambda: f"||{word()}.example^", lambda: f"/{word()}/", lambda: f"/{word()}^", lambda: f"{word()}*{word()}|", lambda: f"?{word()}=",
+             lambda: f"|{word()}.{word()}", lambda: f"@@||{word()}.example/{word()}", lambda: f"/^{word()}.*[0-9]{{2}}$/", lambda: f"|https://{word()}.*/{word()}-"]
+    lines = ["! a comment", "", "example.com##.banner", "||a.example^$image", "*", *[rng.choice(forms)() for _ in range(4000)]]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/rules")
+    patterns = url_rules.read_rules(spark, f"{scratch}/rules")
+    assert len(patterns) == 4000
+    rules = (*url_rules.SITE_RULES, *patterns)
+    urls = [f"https://{word()}.{word()}.{rng.choice(['example', 'net', 'EXAMPLE', 'org'])}/{word().upper()}{rng.choice('/-_é')}{word()}{rng.choice(['', '?', '#'])}{word()}="
+            for _ in range(300)] + [None, "", "no address", "a://ads.example?x#?y"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = set()
+    for row in url_rules.judge_urls(pages, rules).collect():
+        address = (row.host + row.path + url_rules.query_of(urls[row.page_id])).translate(url_rules._LOWER)
+        fitting = [r for r in rules if re.search(r.pattern, row.host + row.path if r.listed else address, re.S)]
+        sites = [r for r in fitting if r.listed]
+        exceptions = [r for r in fitting if r.verdict == "allow"]
+        best = max(sites or exceptions or fitting, key=lambda r: len(r.name), default=None)
+        assert row.verdict == (best.verdict if best else "allow")
+        assert (row.rule is not None) == bool(sites) and len(row.rule or row.pattern or "") == (len(best.name) if best else 0)
+        verdicts.add((row.verdict, bool(sites), bool(fitting)))
+    assert len(verdicts) >= 4
+
+
+def test_what_the_signs_of_a_pattern_mean():
+    def fits(line, host, path="", query=""):
+        return url_rules.RuleIndex((url_rules.pattern_rule(line),)).best(host, path, query) is not None
+
+    assert fits("||ads.example^", "x.ads.example") and fits("||ads.example^", "ads.example:80", "/a") and not fits("||ads.example^", "myads.example")
+    assert fits("/login^", "a.example", "/Login", "?next=/") and not fits("/login^", "a.example", "/logins")
+    assert fits("/feed|", "a.example", "/x/feed") and not fits("/feed|", "a.example", "/feed/x")
+    assert fits("/tag/*/feed", "a.example", "/tag/b/feeds") and fits("|a.ex", "a.example") and not fits("|a.ex", "b.a.example")
+    assert fits(r"/\/[0-9]{9}$/", "a.example", "/123456789") and fits("|https://a.example/b", "a.example", "/bc")
+
+
+def test_the_default_list_blocks_addresses_without_text(spark):
+    urls = ["https://a.example/login?next=/", "https://a.example/photo.JPG", "https://a.example/help/en/login", "https://a.example/story.html?page=2",
+            "https://b.org/fr/login"]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, verdict string")
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages).collect()} == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow"}
+    assert url_rules.judge_urls(pages.limit(0)).collect() == []

@@ -4,22 +4,25 @@ Each job is a Structured Streaming aggregation whose keyed state lives in
 the state store under the job's checkpoint.  No watermark is set, so a
 load that arrives weeks late still updates its group; the state holds one
 entry per group (market and day, artist and market, or market and
-distinct value), never one per input row.  Each micro-batch either
-upserts its changed groups into a keyed output table
-(:func:`start_keyed_upsert`) or publishes the complete result
-(:func:`start_complete_snapshot`), in both cases as a new committed version
-of the output table, so a restart from the checkpoint publishes the same
-rows again.
+distinct value), never one per input row.  Each micro-batch hands on only the
+groups that it changed.  They are merged into a stored table
+(:func:`start_keyed_upsert`) or into each market's measures
+(:func:`start_market_measures`).  A batch replayed after a restart leaves the
+same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chartlake.functions import micros, parse_timestamp, trim_spaces
-from chartlake.sources.tables import commit, current_version, new_version, version_path
+from chartlake.sources.buckets import BUCKETS, BucketStore, numbers
+from chartlake.sources.tables import commit, committed_versions, new_version, read_table, version_path
 
 
 def market_day_counts(raw_tracks: DataFrame) -> DataFrame:
@@ -59,12 +62,14 @@ def latest_artist_genre(raw_artists: DataFrame) -> DataFrame:
 
 
 def market_kpi_parts(fact: DataFrame) -> DataFrame:
-    """Per market, the additive parts of the headline measures.
+    """Per market, the parts of the headline measures.
 
     Distinct counts cannot be kept as running totals, so each fact row is
     split into keyed parts: one per distinct track name, artist and genre
     (NULL names included, as the measures count NULL once) and one
     ``rows`` part carrying row count, age sum and count, and new releases.
+    ``is_new`` tells parts that the current micro-batch is the first to hold: all
+    rows of a batch have the same current time, which a replay repeats.
     State grows with distinct values per market, not with rows.
     """
     parts = F.array(
@@ -74,7 +79,7 @@ def market_kpi_parts(fact: DataFrame) -> DataFrame:
         F.struct(F.lit("genre").alias("kind"), F.col("track_genre").alias("value")),
     )
     rows = fact.where(F.col("chart_market").isNotNull()).select(
-        "chart_market", F.inline(parts), "days_since_release", "release_category"
+        "chart_market", F.inline(parts), "days_since_release", "release_category", F.current_timestamp().alias("batch_time")
     )
     is_rows = F.col("kind") == "rows"
     return rows.groupBy("chart_market", "kind", "value").agg(
@@ -82,95 +87,94 @@ def market_kpi_parts(fact: DataFrame) -> DataFrame:
         F.sum(F.when(is_rows, F.col("days_since_release").cast("long"))).alias("age_sum"),
         F.sum(F.when(is_rows & F.col("days_since_release").isNotNull(), 1).otherwise(0)).alias("age_n"),
         F.sum(F.when(is_rows & (F.col("release_category") == "new_release"), 1).otherwise(0)).alias("new_n"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
 
 
-def kpis_from_parts(parts: DataFrame) -> DataFrame:
-    """The headline measures per market from :func:`market_kpi_parts`."""
+# Totals replace the stored ones, counts of new names are added to them.
+_TOTALS = {"rows_shown": "n", "age_sum": "age_sum", "age_n": "age_n", "new_releases": "new_n"}
+_NAMES = {"total_tracks": "track", "unique_artists": "artist", "genres": "genre"}
+_MEASURES = ", ".join(["chart_market string", *(f"{name} long" for name in (*_TOTALS, *_NAMES))])
+
+
+def merge_measures(stored: DataFrame, changed_parts: DataFrame) -> DataFrame:
+    """``stored`` measures of every market, brought up to date from the parts that a micro-batch changed."""
     kind = F.col("kind")
-    rows = kind == "rows"
-    age_sum = F.sum(F.when(rows, F.col("age_sum")))
-    age_n = F.sum(F.when(rows, F.col("age_n")))
-    return parts.groupBy("chart_market").agg(
-        F.sum(F.when(rows, F.col("n"))).cast("long").alias("rows_shown"),
-        F.count_if(kind == "track").alias("total_tracks"),
-        F.count_if(kind == "artist").alias("unique_artists"),
-        F.count_if((kind == "genre") & F.col("value").isNotNull()).alias("genres"),
-        F.bround(F.try_divide(age_sum.cast("double"), age_n), 0).alias("avg_days_since_release"),
-        F.sum(F.when(rows, F.col("new_n"))).cast("long").alias("new_releases"),
+    counted = F.col("is_new") & ((kind != "genre") | F.col("value").isNotNull())
+    changed = changed_parts.groupBy("chart_market").agg(
+        *[F.max(F.when(kind == "rows", F.col(part))).alias(f"new_{name}") for name, part in _TOTALS.items()],
+        *[F.count_if(counted & (kind == part)).alias(f"new_{name}") for name, part in _NAMES.items()],
+    )
+    new = lambda name: F.col(f"new_{name}")
+    return stored.join(changed, "chart_market", "full").select(
+        "chart_market",
+        # Every changed market has a changed part of rows, whose age sum may be NULL.
+        *[F.when(new("rows_shown").isNotNull(), new(name)).otherwise(F.col(name)).cast("long").alias(name) for name in _TOTALS],
+        *[(F.coalesce(name, F.lit(0)) + F.coalesce(new(name), F.lit(0))).cast("long").alias(name) for name in _NAMES],
     )
 
 
-def start_complete_snapshot(
-    aggregate: DataFrame,
-    output: str,
-    checkpoint: str,
-    finish=None,
-    **trigger,
-) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode and, after each
-    micro-batch, publish the full result (optionally post-processed by
-    ``finish``, a batch DataFrame function) as a new committed version of
-    the table in ``output``; :func:`chartlake.sources.tables.read_table`
-    returns the newest one."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        version = new_version(f"{batch_id:012d}-")
-        result.write.mode("errorifexists").parquet(version_path(output, version))
-        commit(batch.sparkSession, output, version, batch_id)
+def _start(aggregate: DataFrame, merge, checkpoint: str, trigger: dict) -> StreamingQuery:
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def start_keyed_upsert(
-    aggregate: DataFrame,
-    keys: list[str],
-    output: str,
-    checkpoint: str,
-    **trigger,
-) -> StreamingQuery:
-    """Run a streaming aggregation in update mode and upsert each
-    micro-batch's changed groups into the keyed table in ``output``.
-
-    The new version of the table is the previous version without the
-    changed keys (matched NULL-safely, so a NULL market is a key like any
-    other) plus the changed rows.  Replaying a batch re-applies the same
-    upsert, which leaves the same rows.
-    """
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        previous = current_version(spark, output)
+def start_market_measures(fact: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keeps the headline measures of every market current from a stream of
+    fact rows; :func:`market_measures` reads them.
+
+    The stored table has one row per market.  A batch starts from the version of the batch before
+    it, so that a replay doesn't count new names twice.
+    """
+    def merge(changed_parts: DataFrame, batch_id: int) -> None:
+        spark = changed_parts.sparkSession
+        before = committed_versions(spark, output).where(F.col("batch_id") < batch_id).agg(F.max("version")).first()[0]
+        stored = spark.read.schema(_MEASURES).parquet(version_path(output, before)) if before else spark.createDataFrame([], _MEASURES)
         version = new_version(f"{batch_id:012d}-")
-        # The changed rows are used twice below; read back from files, the
-        # stateful aggregation runs once.
-        changes = f"{output}/_changes/version={version}"
-        changed.write.mode("errorifexists").parquet(changes)
-        changed = spark.read.schema(changed.schema).parquet(changes)
-        merged = changed
-        if previous is not None:
-            old = spark.read.parquet(version_path(output, previous))
-            match = None
-            for k in keys:
-                cond = old[k].eqNullSafe(changed[k])
-                match = cond if match is None else match & cond
-            merged = old.join(changed, match, "left_anti").unionByName(changed)
-        merged.write.mode("errorifexists").parquet(version_path(output, version))
+        merge_measures(stored, changed_parts).coalesce(1).write.mode("errorifexists").parquet(version_path(output, version))
         commit(spark, output, version, batch_id)
 
-    writer = (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(market_kpi_parts(fact), merge, checkpoint, trigger)
+
+
+def market_measures(spark: SparkSession, output: str) -> DataFrame:
+    """The headline measures per market that :func:`start_market_measures` keeps in ``output``."""
+    root, _, name = output.rstrip("/").rpartition("/")
+    mean_age = F.bround(F.try_divide(F.col("age_sum").cast("double"), "age_n"), 0)
+    return read_table(spark, root, name).select(
+        "chart_market", "rows_shown", "total_tracks", "unique_artists", "genres", mean_age.alias("avg_days_since_release"), "new_releases")
+
+
+def start_keyed_upsert(aggregate: DataFrame, keys: list[str], output: str, checkpoint: str, buckets: int = BUCKETS, **trigger) -> StreamingQuery:
+    """Merges the groups that each micro-batch of a streaming aggregation
+    changed into a keyed table in ``output``; :func:`upserted_rows` reads it.
+
+    The table is cut into hash buckets by ``keys``, and only buckets with changed keys are
+    rewritten: their rows without the changed keys (a NULL key is a key like any other)
+    plus the changed rows.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The changed rows are used several times; read back from files, the stateful aggregation runs once.
+        path = version_path(f"{output}/_changes", new_version(f"{batch_id:012d}-"))
+        batch.write.mode("errorifexists").parquet(path)
+        changed = spark.read.schema(batch.schema).parquet(path)
+        store = BucketStore(spark, output, buckets)
+        touched = numbers(changed.select(store.bucket(*keys)))
+        if touched:
+            old = store.read("rows", batch.schema, touched)
+            same = F.lit(True)
+            for key in keys:
+                same &= old[key].eqNullSafe(changed[key])
+            store.write("rows", old.join(changed, same, "left_anti").unionByName(changed), keys, touched)
+            store.publish(schema=batch.schema.json())
+
+    return _start(aggregate, upsert, checkpoint, trigger)
+
+
+def upserted_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows of the table that :func:`start_keyed_upsert` keeps in ``output``."""
+    store = BucketStore(spark, output)
+    if "schema" not in store.notes:
+        raise FileNotFoundError(f"no batch has been merged into {output}")
+    return store.read("rows", StructType.fromJson(json.loads(store.notes["schema"])))

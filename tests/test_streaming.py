@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import models
 from chartlake.schemas import CHART_FEEDS, RAW_ARTISTS, RAW_TRACKS
-from chartlake.sources.tables import read_table
+from chartlake.sources.buckets import BucketStore
 from chartlake.streaming import aggregates
 from chartlake.streaming import feeds as feed_module
 from chartlake.streaming.feeds import FeedIngest
@@ -58,7 +58,7 @@ def test_latest_artist_genre_ignores_older_late_loads(spark, scratch):
     _run(aggregates.start_keyed_upsert(aggregates.latest_artist_genre(stream()), keys, out, f"{scratch}/ckpt", availableNow=True))
     _land(spark, [("Bo", "Funk", None, EXTRACTED, newer), ("Bo", "Soul", None, EXTRACTED, LOADED)], RAW_ARTISTS, landing)
     _run(aggregates.start_keyed_upsert(aggregates.latest_artist_genre(stream()), keys, out, f"{scratch}/ckpt", availableNow=True))
-    got = sorted((tuple(r) for r in read_table(spark, scratch, "out").collect()), key=repr)
+    got = sorted((tuple(r) for r in aggregates.upserted_rows(spark, out).collect()), key=repr)
     want = sorted((tuple(r) for r in models.stg_artists(spark.read.parquet(landing)).collect()), key=repr)
     assert got == want
     assert {(r[0], r[1], r[2]) for r in got} == {("Ada", "Rock", "us"), ("Bo", "Soul", "us"), ("Bo", "Funk", None)}
@@ -67,11 +67,12 @@ def test_latest_artist_genre_ignores_older_late_loads(spark, scratch):
 def test_market_counts_include_late_loads(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     stream = lambda: spark.readStream.schema(RAW_TRACKS).option("maxFilesPerTrigger", 1).parquet(landing)
+    keys = ["chart_market", "extraction_day"]
     _land(spark, [raw_track(track_id="1"), raw_track(track_id="2", market=None)], RAW_TRACKS, landing)
-    _run(aggregates.start_complete_snapshot(aggregates.market_day_counts(stream()), out, f"{scratch}/ckpt", availableNow=True))
+    _run(aggregates.start_keyed_upsert(aggregates.market_day_counts(stream()), keys, out, f"{scratch}/ckpt", availableNow=True))
     _land(spark, [raw_track(track_id="3", loaded=LOADED + dt.timedelta(weeks=6))], RAW_TRACKS, landing)
-    _run(aggregates.start_complete_snapshot(aggregates.market_day_counts(stream()), out, f"{scratch}/ckpt", availableNow=True))
-    got = sorted((r.chart_market or "", r.extraction_day, r.rows) for r in read_table(spark, scratch, "out").collect())
+    _run(aggregates.start_keyed_upsert(aggregates.market_day_counts(stream()), keys, out, f"{scratch}/ckpt", availableNow=True))
+    got = sorted((r.chart_market or "", r.extraction_day, r["rows"]) for r in aggregates.upserted_rows(spark, out).collect())
     assert got == [("", dt.date(2001, 7, 1), 1), ("us", dt.date(2001, 7, 1), 2)]
 
 
@@ -85,12 +86,11 @@ def test_market_kpis_match_batch_measures(spark, scratch):
     fact_rows(spark, rows[:2]).coalesce(1).write.parquet(landing)
     schema = fact.schema
     stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    q = lambda: aggregates.start_complete_snapshot(aggregates.market_kpi_parts(stream()), out, f"{scratch}/ckpt",
-                                                   finish=aggregates.kpis_from_parts, availableNow=True)
+    q = lambda: aggregates.start_market_measures(stream(), out, f"{scratch}/ckpt", availableNow=True)
     _run(q())
     fact_rows(spark, rows[2:]).coalesce(1).write.mode("append").parquet(landing)
     _run(q())
-    got = {r.chart_market: tuple(r)[1:] for r in read_table(spark, scratch, "out").collect()}
+    got = {r.chart_market: tuple(r)[1:] for r in aggregates.market_measures(spark, out).collect()}
     for market in ("us", "gb"):
         want = tuple(kpi_summary(fact.where(F.col("chart_market") == market)).first())
         assert got[market] == want
@@ -131,3 +131,46 @@ def test_feed_ingest_recovers_from_a_crash_mid_batch(spark, scratch):
     _run(job.start(stream(), f"{scratch}/ckpt", availableNow=True))
     tracks = sorted((r.run_id, r.track_id, r.chart_market) for r in job.rows(spark, "raw_tracks").collect())
     assert tracks == [(10, "1", "us"), (10, "2", "gb"), (20, "5", "us")]
+
+
+def test_only_buckets_with_changed_keys_are_rewritten(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    run = lambda: _run(aggregates.start_keyed_upsert(
+        aggregates.latest_artist_genre(spark.readStream.schema(RAW_ARTISTS).parquet(landing)), ["artist_name", "chart_market"], out,
+        f"{scratch}/ckpt", availableNow=True))
+    _land(spark, [(f"Artist {i}", "Rock", "us", EXTRACTED, LOADED) for i in range(200)], RAW_ARTISTS, landing)
+    run()
+    before = BucketStore(spark, out).versions
+    _land(spark, [("Artist 7", "Jazz", "us", EXTRACTED, LOADED + dt.timedelta(days=7))], RAW_ARTISTS, landing)
+    run()
+    after = BucketStore(spark, out).versions
+    assert len(before) > 10 and len(set(after.items()) - set(before.items())) == 1
+    genres = {r.artist_name: r.genre for r in aggregates.upserted_rows(spark, out).collect()}
+    assert len(genres) == 200 and genres.pop("Artist 7") == "Jazz" and set(genres.values()) == {"Rock"}
+
+
+def test_a_replayed_batch_counts_new_names_once(spark, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    rows = [("a", "X", "Pop", "us", 2, "new_release"), ("b", "Y", "Pop", "us", 3, "recent"), ("a", "Z", None, "gb", None, "recent")]
+    schema = fact_rows(spark, rows).schema
+    run = lambda: aggregates.start_market_measures(spark.readStream.schema(schema).parquet(landing), out, f"{scratch}/ckpt", availableNow=True)
+    fact_rows(spark, rows).coalesce(1).write.parquet(landing)
+    _run(run())
+    fact_rows(spark, [("a", "W", "Rock", "us", -40, "recent")]).coalesce(1).write.mode("append").parquet(landing)
+    commit = aggregates.commit
+
+    def commit_and_crash(*args):
+        commit(*args)
+        raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(aggregates, "commit", commit_and_crash)
+    failed = run()
+    try:
+        failed.awaitTermination()
+    except Exception:
+        pass
+    assert failed.exception() is not None
+    monkeypatch.setattr(aggregates, "commit", commit)
+    _run(run())
+    got = {r.chart_market: tuple(r)[1:] for r in aggregates.market_measures(spark, out).collect()}
+    assert got == {"us": (3, 2, 3, 2, -12.0, 1), "gb": (1, 1, 1, 0, None, 0)}

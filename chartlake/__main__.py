@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from chartlake.plans import catalog
+from chartlake.plans import catalog, jobs
 from chartlake.session import build_session
 
 
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this new path")
+    parser.add_argument("--refreshed", action="store_true", help="dashboard queries: read the marts of the last refresh, not the snapshots")
     parser.add_argument("--master", help="Spark master URL, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the queries")
     args = parser.parse_args(argv)
@@ -41,8 +42,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.query not in queries or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing TABLES_DIR; see --list")
+    if args.refreshed and "marts" not in inspect.signature(queries[args.query]).parameters:
+        parser.error(f"{args.query} does not read published marts")
     spark = build_session(master=args.master)
-    result = queries[args.query](spark, args.tables_dir)
+    options = {"marts": jobs.marts_dir(spark, args.tables_dir)} if args.refreshed else {}
+    result = queries[args.query](spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -32,7 +32,7 @@ from chartlake.plans import incremental, jobs
 from chartlake.session import job_dir
 from chartlake.sources import csv as csv_source
 from chartlake.sources import feeds as feed_source
-from chartlake.sources.tables import materialize_view, replace_table, scan_table
+from chartlake.sources.tables import materialize_view, read_table, replace_table, scan_table
 
 # The dashboard selection the filter and search queries show by default.
 DEFAULT_MARKET = "gb"
@@ -63,102 +63,111 @@ def newest_landing(feeds: DataFrame) -> datetime:
     return value or datetime(1970, 1, 1)
 
 
-# Dashboard over published facts.
+# Dashboard over published facts: the given snapshots, or what a refresh has published in the folder ``marts``
+# (see jobs.marts_dir).
 
-def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
+def _fact(spark: SparkSession, root: str, marts: str | None) -> DataFrame:
+    return read_table(spark, marts, "fct_track_performance") if marts else _t(spark, root, "track_facts")
+
+
+def _dimension(spark: SparkSession, root: str, marts: str | None) -> DataFrame:
+    return read_table(spark, marts, "dim_artists") if marts else _t(spark, root, "artist_facts")
+
+
+def resolve_columns(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Fact snapshots with the dashboard's long column names, using short names where the long ones are missing."""
-    return dashboard.resolve_columns(_t(spark, root, "track_facts"))
+    return dashboard.resolve_columns(_fact(spark, root, marts))
 
 
-def facet_values(spark: SparkSession, root: str) -> DataFrame:
+def facet_values(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """(facet, value): sorted distinct non-NULL markets, genres and release categories, the filter options."""
-    return dashboard.facet_values(_t(spark, root, "track_facts"))
+    return dashboard.facet_values(_fact(spark, root, marts))
 
 
 def filter_tracks(spark: SparkSession, root: str, market: str | None = DEFAULT_MARKET,
-                  genre: str | None = DEFAULT_GENRE, release: str | None = dashboard.ALL) -> DataFrame:
+                  genre: str | None = DEFAULT_GENRE, release: str | None = dashboard.ALL, marts: str | None = None) -> DataFrame:
     """Fact rows matching the selected market, genre and release category (None means All)."""
-    return dashboard.filter_tracks(_t(spark, root, "track_facts"), market, genre, release)
+    return dashboard.filter_tracks(_fact(spark, root, marts), market, genre, release)
 
 
-def filter_artists(spark: SparkSession, root: str, market: str | None = DEFAULT_MARKET) -> DataFrame:
+def filter_artists(spark: SparkSession, root: str, market: str | None = DEFAULT_MARKET, marts: str | None = None) -> DataFrame:
     """Artist dimension rows of the selected market (None means All)."""
-    return dashboard.filter_artists(_t(spark, root, "artist_facts"), market)
+    return dashboard.filter_artists(_dimension(spark, root, marts), market)
 
 
-def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """One row of headline measures: rows, distinct track names and artists, genres, mean age, new releases."""
-    return dashboard.kpi_summary(_t(spark, root, "track_facts"))
+    return dashboard.kpi_summary(_fact(spark, root, marts))
 
 
-def top_artists(spark: SparkSession, root: str) -> DataFrame:
+def top_artists(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """The fifteen artists with most named track rows, smallest first as the bar chart draws them."""
-    return dashboard.top_artists(_t(spark, root, "track_facts"))
+    return dashboard.top_artists(_fact(spark, root, marts))
 
 
-def genre_breakdown(spark: SparkSession, root: str) -> DataFrame:
+def genre_breakdown(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """The ten largest genres with their share of those ten."""
-    return dashboard.genre_breakdown(_t(spark, root, "track_facts"))
+    return dashboard.genre_breakdown(_fact(spark, root, marts))
 
 
-def market_genre_top(spark: SparkSession, root: str) -> DataFrame:
+def market_genre_top(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """The twenty largest (market, genre) pairs overall."""
-    return dashboard.market_genre_top(_t(spark, root, "track_facts"))
+    return dashboard.market_genre_top(_fact(spark, root, marts))
 
 
-def release_mix(spark: SparkSession, root: str) -> DataFrame:
+def release_mix(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Named track rows per release category and market."""
-    return dashboard.release_mix(_t(spark, root, "track_facts"))
+    return dashboard.release_mix(_fact(spark, root, marts))
 
 
-def price_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+def price_tier_distribution(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Named track rows per price tier; empty tiers are absent."""
-    return dashboard.price_tier_distribution(_t(spark, root, "track_facts"))
+    return dashboard.price_tier_distribution(_fact(spark, root, marts))
 
 
-def release_age_histogram(spark: SparkSession, root: str) -> DataFrame:
+def release_age_histogram(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Twenty-bin histogram of release ages with integer edges."""
-    return dashboard.release_age_histogram(_t(spark, root, "track_facts"))
+    return dashboard.release_age_histogram(_fact(spark, root, marts))
 
 
-def search_tracks(spark: SparkSession, root: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
+def search_tracks(spark: SparkSession, root: str, pattern: str = DEFAULT_SEARCH, marts: str | None = None) -> DataFrame:
     """The track list filtered by a case-insensitive regular expression over track, artist and genre."""
-    return dashboard.search_tracks(_t(spark, root, "track_facts"), pattern)
+    return dashboard.search_tracks(_fact(spark, root, marts), pattern)
 
 
-def search_track_index(spark: SparkSession, root: str, pattern: str = "blue|love") -> DataFrame:
+def search_track_index(spark: SparkSession, root: str, pattern: str = "blue|love", marts: str | None = None) -> DataFrame:
     """The same search answered from a trigram index of the songs, which is built first."""
-    fact, target = _t(spark, root, "track_facts"), _new_dir(spark, "search_track_index", root)
+    fact, target = _fact(spark, root, marts), _new_dir(spark, "search_track_index", root)
     search_index.build_search_index(fact, target)
     return search_index.indexed_search(fact, target, pattern)
 
 
-def track_list(spark: SparkSession, root: str) -> DataFrame:
+def track_list(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """The seven display columns of every fact row."""
-    return dashboard.track_list(_t(spark, root, "track_facts"))
+    return dashboard.track_list(_fact(spark, root, marts))
 
 
-def kpis_all_filters(spark: SparkSession, root: str) -> DataFrame:
+def kpis_all_filters(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Headline measures for every market, genre and category selection (NULL meaning All) with rows."""
-    return dashboard.kpis_all_filters(_t(spark, root, "track_facts"))
+    return dashboard.kpis_all_filters(_fact(spark, root, marts))
 
 
-def top_artists_by_market(spark: SparkSession, root: str) -> DataFrame:
+def top_artists_by_market(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Per market, the fifteen artists with most named track rows, ranked 1 to 15."""
-    return dashboard.top_artists_by_market(_t(spark, root, "track_facts"))
+    return dashboard.top_artists_by_market(_fact(spark, root, marts))
 
 
-def genre_share_by_market(spark: SparkSession, root: str) -> DataFrame:
+def genre_share_by_market(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Per market, the ten largest genres and their share of those ten."""
-    return dashboard.genre_share_by_market(_t(spark, root, "track_facts"))
+    return dashboard.genre_share_by_market(_fact(spark, root, marts))
 
 
 def dashboard_datasets(spark: SparkSession, root: str, market: str | None = dashboard.ALL,
                        genre: str | None = dashboard.ALL, release: str | None = dashboard.ALL,
-                       pattern: str = "") -> DataFrame:
+                       pattern: str = "", marts: str | None = None) -> DataFrame:
     """Every dashboard dataset for one selection, as (dataset, row as JSON), in one job."""
     return jobs.dashboard_datasets(
-        _t(spark, root, "track_facts"), _t(spark, root, "artist_facts"), market, genre, release, pattern
+        _fact(spark, root, marts), _dimension(spark, root, marts), market, genre, release, pattern
     )
 
 
@@ -341,21 +350,16 @@ def extract_load_run(spark: SparkSession, root: str, loaded_at: datetime | None
     return jobs.extract_load(feeds, target, loaded_at or newest_landing(feeds)).counts
 
 
-def _marts(spark: SparkSession, root: str) -> str:
-    """Where the refresh jobs publish the fact and the artist dimension built from the tables in ``root``."""
-    return job_dir(spark, "marts", root)
-
-
 def weekly_refresh(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
     """Feeds to raw tables to models to checks in one run; returns the check report."""
     feeds = _t(spark, root, "chart_feeds")
-    return jobs.weekly_refresh(feeds, _marts(spark, root), loaded_at or newest_landing(feeds))
+    return jobs.weekly_refresh(feeds, jobs.marts_dir(spark, root), loaded_at or newest_landing(feeds))
 
 
 def refresh_dashboard(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
     """The weekly refresh, then the headline measures of every filter selection from the published fact."""
     feeds = _t(spark, root, "chart_feeds")
-    return jobs.refresh_dashboard(feeds, _marts(spark, root), loaded_at or newest_landing(feeds))
+    return jobs.refresh_dashboard(feeds, jobs.marts_dir(spark, root), loaded_at or newest_landing(feeds))
 
 
 def _new_dir(spark: SparkSession, job: str, root: str) -> str:

@@ -21,6 +21,7 @@ from chartlake.operators.ingest import raw_artists_from_entries, raw_tracks_from
 from chartlake.operators.models import dim_artists, fct_track_performance, stg_artists, stg_tracks
 from chartlake.operators.quality import DEFAULT_CHECKS, quality_report
 from chartlake.schemas import RAW_ARTISTS, RAW_TRACKS
+from chartlake.session import job_dir
 from chartlake.sources.feeds import feed_entries, rejected_entries
 from chartlake.sources.tables import materialize_view, read_table, replace_table
 
@@ -122,6 +123,12 @@ def refresh_dashboard(feeds: DataFrame, target: str, loaded_at: datetime) -> Dat
     return dash.kpis_all_filters(read_table(feeds.sparkSession, target, "fct_track_performance"))
 
 
+def marts_dir(spark: SparkSession, root: str) -> str:
+    """Where the catalogue's refresh queries publish the fact and the artist dimension built from the tables
+    in ``root``.  Its dashboard queries read them when given this folder as ``marts``."""
+    return job_dir(spark, "marts", root)
+
+
 def published_dashboard(spark: SparkSession, target: str, **selection: str | None) -> dict[str, DataFrame]:
     """:func:`dashboard_panels` over the fact and the artist dimension that the last refresh into ``target`` published."""
     return dashboard_panels(read_table(spark, target, "fct_track_performance"), read_table(spark, target, "dim_artists"), **selection)
